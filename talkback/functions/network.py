@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Exactly four dot-separated groups of one to three ASCII digits.
-IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def ipv4_number(ip: Column | str) -> Column:
@@ -16,7 +16,7 @@ def ipv4_number(ip: Column | str) -> Column:
     nothing else (no spaces).
     """
     c = F.col(ip) if isinstance(ip, str) else ip
-    parts = [F.regexp_extract(c, IPV4_PATTERN, i).cast("bigint") for i in range(1, 5)]
+    parts = [F.regexp_extract(c, IPV4_PATTERN, i).try_cast("bigint") for i in range(1, 5)]
     valid = c.rlike(IPV4_PATTERN)
     for p in parts:
         valid = valid & (p <= 255)

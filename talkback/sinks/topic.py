@@ -28,7 +28,7 @@ def topic_rows(df: DataFrame, topic: str, batch_id: int) -> DataFrame:
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << ROW_BITS) + F.bitwise_and(mono, F.lit((1 << ROW_BITS) - 1))).alias("offset"),
+        (F.lit(batch_id).cast("bigint") * F.lit(1 << ROW_BITS) + (mono.bitwiseAND(F.lit((1 << ROW_BITS) - 1)))).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
