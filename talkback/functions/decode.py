@@ -34,7 +34,11 @@ def decode_comments(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     """
     data = F.from_json(F.col("value").cast("string"), schemas.COMMENT_PAYLOAD, {"timeZone": "UTC", "mode": "PERMISSIVE"})
     front = [c for c in keep if c in messages.columns]
-    return messages.select(*front, data.alias("_data")).select(*front, *[F.col(f"_data.{f}").alias(f) for f in PAYLOAD_FIELDS])
+    # Exploding a one-element array evaluates the parser once per message:
+    # filters on decoded fields stay above the generator instead of being
+    # pushed down with the parse inlined into them.
+    parsed = messages.select(*front, F.explode(F.array(data)).alias("_data"))
+    return parsed.select(*front, *[F.col(f"_data.{f}").alias(f) for f in PAYLOAD_FIELDS])
 
 
 def format_created_at(col: Column | str = "created_at") -> Column:

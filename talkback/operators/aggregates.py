@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from talkback.functions.shares import sentiment_percentages
 from talkback.functions.text import words
 from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from talkback.session import materialize
 
 COUNT_COLUMNS = ("positive_comments", "negative_comments")
 
@@ -43,13 +44,14 @@ def attach_video_counts(
     """Put the group's counts and percentages on every scored row.
 
     Rows with a null key find no group and are dropped.  The per-group table
-    is computed once, materialised, size-checked and broadcast when small;
-    otherwise the join shuffles on the keys and adaptive execution splits a
-    hot video's partition.  ``scored`` should be materialised (or cheap to
-    recompute) since it is read twice.
+    is computed once and checkpointed to the shared folder, then
+    size-checked and broadcast when small; otherwise the join shuffles on
+    the keys and adaptive execution splits a hot video's partition.
+    ``scored`` should be materialised (or cheap to recompute) since it is
+    read twice.
     """
     shares = counts if counts is not None else video_shares(scored.where(_keys_present(keys)), keys, prediction)
-    shares = broadcast_if_small(shares, max_broadcast_rows)
+    shares = broadcast_if_small(materialize(shares), max_broadcast_rows)
     return scored.where(_keys_present(keys)).join(shares, list(keys), "inner")
 
 
@@ -100,7 +102,7 @@ def distinct_texts_per_video(
     """
     rows = messages.where(F.col(key).isNotNull())
     est = rows.groupBy(key).agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct(text, rsd).alias("_est"))
-    est = est.checkpoint(eager=True)
+    est = materialize(est)
     small = est.where(F.col("_est") < exact_below).select(key)
     pairs = rows.where(F.col(text).isNotNull()).select(key, text).join(broadcast_if_small(small), key, "left_semi")
     exact = pairs.groupBy(key).agg(F.count_distinct(text).alias("_exact"))

@@ -23,9 +23,25 @@ CHART_COLUMNS = ("response_id", "crawl_id", "region", "fetched_at", "position",
 THREAD_COLUMNS = ("response_id", "crawl_id", "region", "videoId", "position", "comment_id", "created_at", "comment")
 
 
-def _items(responses: DataFrame, n: int | None) -> F.Column:
-    items = F.col("items")
-    return items if n is None else F.slice(items, 1, int(n))
+def _zip_items(fields: dict[str, str], n: int | None) -> F.Column:
+    """Array of structs holding only the named item fields, first ``n`` items only.
+
+    Extracting each field as its own array lets Parquet read just those
+    nested columns (long texts such as ``textOriginal`` are never read).
+    """
+    arrays = []
+    for name, path in fields.items():
+        arr = F.col(f"items.{path}")
+        arrays.append((arr if n is None else F.slice(arr, 1, int(n))).alias(name))
+    return F.arrays_zip(*arrays)
+
+
+_CHART_FIELDS = {"videoId": "id", "videoTitle": "snippet.title"}
+_THREAD_FIELDS = {
+    "comment_id": "id",
+    "created_at": "snippet.topLevelComment.snippet.publishedAt",
+    "comment": "snippet.topLevelComment.snippet.textDisplay",
+}
 
 
 def flatten_chart(responses: DataFrame, n: int | None = None) -> DataFrame:
@@ -33,15 +49,9 @@ def flatten_chart(responses: DataFrame, n: int | None = None) -> DataFrame:
 
     With ``n``, only the first ``n`` items of each response are read.
     """
-    exploded = responses.select("response_id", "crawl_id", "region", "fetched_at", F.posexplode(_items(responses, n)).alias("position", "item"))
+    exploded = responses.select("response_id", "crawl_id", "region", "fetched_at", F.posexplode(_zip_items(_CHART_FIELDS, n)).alias("position", "item"))
     return exploded.select(
-        "response_id",
-        "crawl_id",
-        "region",
-        "fetched_at",
-        F.col("position").cast("int").alias("position"),
-        F.col("item.id").alias("videoId"),
-        F.col("item.snippet.title").alias("videoTitle"),
+        "response_id", "crawl_id", "region", "fetched_at", F.col("position").cast("int").alias("position"), "item.videoId", "item.videoTitle"
     )
 
 
@@ -52,17 +62,16 @@ def flatten_threads(responses: DataFrame, n: int | None = None) -> DataFrame:
     ``textDisplay`` text, unchanged (HTML kept).  With ``n``, only the first
     ``n`` threads of each response are read.
     """
-    exploded = responses.select("response_id", "crawl_id", "region", "videoId", F.posexplode(_items(responses, n)).alias("position", "item"))
-    top = "item.snippet.topLevelComment.snippet"
+    exploded = responses.select("response_id", "crawl_id", "region", "videoId", F.posexplode(_zip_items(_THREAD_FIELDS, n)).alias("position", "item"))
     return exploded.select(
         "response_id",
         "crawl_id",
         "region",
         "videoId",
         F.col("position").cast("int").alias("position"),
-        F.col("item.id").alias("comment_id"),
-        F.col(f"{top}.publishedAt").alias("created_at"),
-        F.col(f"{top}.textDisplay").alias("comment"),
+        "item.comment_id",
+        "item.created_at",
+        "item.comment",
     )
 
 

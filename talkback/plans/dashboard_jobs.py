@@ -18,6 +18,7 @@ from talkback.operators import model as sentiment
 from talkback.operators.recent import recent_rows
 from talkback.plans.inputs import decoded_comments, with_text
 from talkback.plans.model_jobs import sentiment_model
+from talkback.session import materialize
 
 PANEL_COLUMNS = ("panel", "key", "positive_comments", "negative_comments", "comments", "positive_percentage", "negative_percentage")
 
@@ -41,7 +42,7 @@ def dashboard_panels(spark: SparkSession, folder: str, now=None, minutes: int =
     """
     recent = with_text(recent_rows(decoded_comments(spark, folder), now, minutes)).where(F.col("videoId").isNotNull())
     scored = sentiment.score(sentiment_model(spark, folder), recent.select("created_at", "videoId", "comment"))
-    scored = scored.select("created_at", "videoId", "comment", "prediction").checkpoint(eager=True)
+    scored = materialize(scored.select("created_at", "videoId", "comment", "prediction"))
     total = _panel(scored, "total", F.lit("all"))
     video = _panel(scored, "video", F.col("videoId"))
     minute = _panel(scored, "minute", F.date_format(F.date_trunc("minute", "created_at"), "yyyy-MM-dd'T'HH:mm"))

@@ -21,7 +21,7 @@ from talkback.operators import aggregates, features, harvest
 from talkback.operators import model as sentiment
 from talkback.operators.recent import recent_rows
 from talkback.plans.inputs import charts, decoded_comments, threads, training_posts, with_text
-from talkback.session import job_dir, table_path, use_utc
+from talkback.session import job_dir, materialize, table_path, use_utc
 from talkback.sinks.search import folder_index_read, folder_index_upsert
 from talkback.sources.training import read_training_csv
 
@@ -103,7 +103,7 @@ def scored_topic(spark: SparkSession, folder: str) -> DataFrame:
     rows = with_text(decoded_comments(spark, folder)).where(F.col("videoId").isNotNull())
     rows = rows.withColumn("created_at", format_created_at("created_at"))
     scored = sentiment.score(sentiment_model(spark, folder), rows)
-    return scored.select("partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction").checkpoint(eager=True)
+    return materialize(scored.select("partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction"))
 
 
 def backfill_video_sentiment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -152,7 +152,7 @@ def _scored_harvest(spark: SparkSession, folder: str, regions: Iterable[str] | N
         regions = [r["region"] for r in c.where(F.col("region").isNotNull()).select("region").distinct().collect()]
     records = harvest.harvest_comments(c, threads(spark, folder), regions)
     rows = with_text(records).where(F.col("videoId").isNotNull())
-    return sentiment.score(sentiment_model(spark, folder), rows).checkpoint(eager=True)
+    return materialize(sentiment.score(sentiment_model(spark, folder), rows))
 
 
 def score_harvested_comments(spark: SparkSession, folder: str, regions: Iterable[str] = ("IT",)) -> DataFrame:

@@ -97,3 +97,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder (eagerly) and return the checkpointed copy.
+
+    This cuts lineage, so a lost executor recomputes nothing upstream, and
+    lets a result that is read more than once be computed once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
