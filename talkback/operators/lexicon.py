@@ -2,7 +2,10 @@
 
 A lexicon of bounded size (checked) becomes one literal map and the score
 one projection over the word array, so scoring needs no shuffle and works
-on streams.  A larger lexicon is joined after exploding words by row key.
+on streams.  Looking a word up in a literal map scans its keys, so only
+small lexicons are inlined; a larger one is broadcast-joined to the
+exploded words (only matched words reach the shuffle that sums them per
+row) and the sums are joined back by row key.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from talkback.functions.text import words
 from talkback.operators.joins import broadcast_if_small
 
 #: Largest lexicon that is inlined into the plan as a literal map.
-MAX_INLINE_TERMS = 50_000
+MAX_INLINE_TERMS = 1_000
 
 
 def sentiment_label(score: Column) -> Column:

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import pytest
 
-from talkback.plans import geo_jobs, harvest_jobs, ingest_jobs, model_jobs, stream_jobs, topic_jobs
+from talkback.plans import geo_jobs, harvest_jobs, ingest_jobs, model_jobs, quality_jobs, stream_jobs, topic_jobs
 from tests.conftest import assert_same_rows, duck, sf_dir
 
-MODULES = (topic_jobs, harvest_jobs, ingest_jobs, model_jobs, geo_jobs, stream_jobs)
+MODULES = (topic_jobs, harvest_jobs, ingest_jobs, model_jobs, geo_jobs, stream_jobs, quality_jobs)
 
 
 def _jobs():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from talkback import schemas
 from talkback.operators import model as sentiment
@@ -75,3 +76,18 @@ def test_one_word_texts_fit_label_means(spark):
     got = {r.comment: r.probability for r in sentiment.score(model, df, probability=True).collect()}
     assert got["alfa"] == pytest.approx(0.8, abs=1e-3)
     assert got["beta"] == pytest.approx(0.3, abs=1e-3)
+
+
+def test_hourly_sentiment_sums_to_backfill_counts(spark):
+    from talkback.plans.model_jobs import backfill_video_sentiment
+    from talkback.plans.quality_jobs import hourly_video_sentiment
+    from tests.conftest import sf_dir
+
+    folder = sf_dir("sf0.001")
+    hourly = hourly_video_sentiment(spark, folder).groupBy("videoId").agg(
+        F.sum("positive_comments").alias("p"), F.sum("negative_comments").alias("n")
+    )
+    backfill = backfill_video_sentiment(spark, folder).select("videoId", "positive_comments", "negative_comments").distinct()
+    got = {r.videoId: (r.p, r.n) for r in hourly.collect()}
+    want = {r.videoId: (r.positive_comments, r.negative_comments) for r in backfill.collect()}
+    assert got == want
