@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkback.operators.joins import broadcast_if_small
+from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 #: Substring of the error message that means the video has comments turned off.
 DISABLED_COMMENTS = "disabled comments"
@@ -107,7 +107,7 @@ def first_threads_per_video(responses: DataFrame, n: int = 100) -> DataFrame:
     return flatten_threads(responses, n)
 
 
-def attach_video_title(threads: DataFrame, items: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def attach_video_title(threads: DataFrame, items: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Give each flattened comment the chart item that led to its fetch.
 
     Inner equi-join on ``crawl_id``, ``region`` and ``videoId``: comments
@@ -146,7 +146,7 @@ def harvest_comments(
     regions: Iterable[str] = ("IT",),
     n_videos: int = 10,
     n_threads: int = 100,
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One comment record per kept chart item and kept thread.
 
@@ -206,7 +206,7 @@ def videos_in_many_regions(responses: DataFrame, n: int = 10) -> DataFrame:
     return agg.where(F.col("regions") >= 2).select("crawl_id", "videoId", F.col("regions").cast("bigint"), "best_position")
 
 
-def latest_chart_per_region(responses: DataFrame, n: int = 10, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def latest_chart_per_region(responses: DataFrame, n: int = 10, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each region's most recent non-empty chart, its first ``n`` items.
 
     Latest means greatest ``fetched_at``, ties broken by greatest

@@ -15,6 +15,7 @@ every scoring job.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkback.operators.features import MIN_DOC_FREQ, NUM_FEATURES, hashing_tf, stop_word_remover, stop_words, tokenizer
-from talkback.session import path_exists, shared_dir, write_marker
+from talkback.session import read_marker, shared_dir, write_marker
 
 LABEL = "positive"
 TEXT = "comment"
@@ -100,17 +101,23 @@ def model_path(spark: SparkSession, fingerprint: str) -> str:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
-    """Save ``model`` and mark it complete, so readers never load a partial model."""
-    model.write().overwrite().save(f"{path}/model")
-    write_marker(spark, f"{path}/_COMPLETE")
-    return path
+    """Save ``model`` in a new folder under ``path``, then mark it complete.
+
+    Readers load only the folder named by the ``_COMPLETE`` marker, so they
+    never see a partial model; nothing saved earlier is deleted.
+    """
+    name = uuid.uuid4().hex[:12]
+    model.write().save(f"{path}/{name}/model")
+    write_marker(spark, f"{path}/_COMPLETE", name)
+    return f"{path}/{name}"
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
-    """Load a completely saved model, or None."""
-    if not path_exists(spark, f"{path}/_COMPLETE"):
+    """Load the completely saved model under ``path``, or None."""
+    name = read_marker(spark, f"{path}/_COMPLETE")
+    if not name:
         return None
-    return PipelineModel.load(f"{path}/model")
+    return PipelineModel.load(f"{path}/{name.strip()}/model")
 
 
 def saved_or_fitted_model(spark: SparkSession, posts: DataFrame, **params) -> PipelineModel:

@@ -17,6 +17,7 @@ from talkback.functions.jsonfmt import to_json_documents
 from talkback.operators import harvest
 from talkback.plans.inputs import charts, threads
 from talkback.session import job_dir, table_path
+from talkback.sinks.versioned import write_version
 
 #: DuckDB: chart items with 0-based positions.
 _CHART_ITEMS = """(SELECT response_id, crawl_id, region, fetched_at, error,
@@ -168,10 +169,14 @@ def harvested_records(spark: SparkSession, folder: str, regions: Iterable[str] =
     return harvest.harvest_comments(charts(spark, folder), threads(spark, folder), regions, n_videos, n_threads)
 
 
-def publish_harvest(records: DataFrame, out: str) -> None:
-    """Write each record as one JSON object of videoId, videoTitle, created_at and comment."""
+def publish_harvest(records: DataFrame, out: str) -> str:
+    """Write each record as one JSON object of videoId, videoTitle, created_at and comment.
+
+    The lines go to a new version folder under ``out`` (null fields omitted),
+    published when complete; the folder is returned.
+    """
     doc = to_json_documents("videoId", "videoTitle", "created_at", "comment")
-    records.select(doc.alias("value")).write.mode("overwrite").text(out)
+    return write_version(records.select(doc.alias("value")), out, "text")
 
 
 def harvest_trending_comments(
@@ -185,8 +190,7 @@ def harvest_trending_comments(
     """
     base = job_dir(spark, "harvest_trending_comments", table_path(folder, "chart_responses"), table_path(folder, "thread_responses"), ",".join(regions))
     records = harvested_records(spark, folder, regions, n_videos, n_threads)
-    records.write.mode("overwrite").parquet(f"{base}/records")
-    stored = spark.read.parquet(f"{base}/records")
+    stored = spark.read.parquet(write_version(records, f"{base}/records"))
     publish_harvest(stored, out or f"{base}/json")
     return stored
 

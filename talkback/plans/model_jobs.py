@@ -23,6 +23,7 @@ from talkback.operators.recent import recent_rows
 from talkback.plans.inputs import charts, decoded_comments, threads, training_posts, with_text
 from talkback.session import job_dir, materialize, table_path, use_utc
 from talkback.sinks.search import folder_index_read, folder_index_upsert
+from talkback.sinks.versioned import write_version
 from talkback.sources.training import read_training_csv
 
 SHARE_COLUMNS = ("positive_comments", "negative_comments", "positive_percentage", "negative_percentage")
@@ -47,8 +48,7 @@ def validate_training_rows(spark: SparkSession, folder: str, quarantine: str | N
     """Posts that cannot be trained on, with the reason, written to a quarantine table."""
     rejected = sentiment.rejected_training_rows(training_posts(spark, folder))
     path = quarantine or f"{job_dir(spark, 'validate_training_rows', table_path(folder, 'training_posts'))}/quarantine"
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(rejected, path))
 
 
 VALIDATE_TRAINING_ROWS_SQL = """SELECT id, positive, comment, CASE WHEN comment IS NULL THEN 'no_text' ELSE 'bad_label' END AS reason
@@ -110,13 +110,13 @@ def backfill_video_sentiment(spark: SparkSession, folder: str, out: str | None =
     """Score the whole comment topic and attach all-time per-video counts and shares.
 
     The result replaces any earlier backfill in the result table at ``out``
-    (default: under the job folder) and is read back from there.
+    (default: under the job folder): it is written as a new version and
+    published, then read back from there.
     """
     joined = aggregates.attach_video_counts(scored_topic(spark, folder))
     result = joined.select("partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction", *SHARE_COLUMNS)
     path = out or f"{job_dir(spark, 'backfill_video_sentiment', table_path(folder, 'topic_messages'))}/results"
-    result.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(result, path))
 
 
 def result_documents(results: DataFrame, topic: str = "comments") -> DataFrame:

@@ -4,7 +4,7 @@ Each document carries its own id (derived from its topic position), so
 writing the same rows again replaces rather than duplicates them.  An HTTP
 index receives newline-delimited bulk requests from every partition in
 parallel; nothing passes through the driver.  A folder index keeps the
-latest document per id in versioned snapshots.
+latest document per id in published snapshots (see :mod:`talkback.sinks.versioned`).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkback.session import list_dirs, read_marker, write_marker
+from talkback.sinks.versioned import read_latest, write_version
 
 #: Index mapping of result documents: the whole-second time and numeric shares.
 RESULT_MAPPING = {
@@ -71,31 +71,19 @@ def bulk_upsert(documents: DataFrame, index: str, transport: Callable[[str], Non
     documents.select("doc_id", "document").foreachPartition(send)
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    text = read_marker(spark, f"{path}/_LATEST")
-    return int(text) if text else None
-
-
 def folder_index_read(spark: SparkSession, path: str) -> DataFrame | None:
     """The current documents of a folder index, or None when it is empty."""
-    v = _latest_version(spark, path)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{path}/v={v}")
+    return read_latest(spark, path)
 
 
-def folder_index_upsert(spark: SparkSession, documents: DataFrame, path: str) -> int:
-    """Merge documents into a folder index by ``doc_id``; returns the new version.
+def folder_index_upsert(spark: SparkSession, documents: DataFrame, path: str) -> str:
+    """Merge documents into a folder index by ``doc_id``; returns the new version's folder.
 
     New documents replace stored ones with the same id; the merged snapshot
-    is written to a new version folder and published by a marker, so
-    readers never see a half-written index.
+    is written as a new version and then published, so readers never see a
+    half-written index and nothing stored is deleted.
     """
     docs = documents.select("doc_id", "document").dropDuplicates(["doc_id"])
     current = folder_index_read(spark, path)
     merged = docs if current is None else current.join(docs, "doc_id", "left_anti").unionByName(docs)
-    versions = [int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("v=")]
-    v = (max(versions) + 1) if versions else 0
-    merged.write.mode("overwrite").parquet(f"{path}/v={v}")
-    write_marker(spark, f"{path}/_LATEST", str(v))
-    return v
+    return write_version(merged, path)

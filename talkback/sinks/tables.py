@@ -27,7 +27,11 @@ def ensure_result_table(spark: SparkSession, path: str, schema: T.StructType, pa
 
 
 def write_partition(df: DataFrame, path: str, column: str, value, fmt: str = "parquet") -> None:
-    """Replace partition ``column=value`` of the table at ``path`` with ``df``."""
+    """Replace partition ``column=value`` of the table at ``path`` with ``df``.
+
+    Only that partition's folder is rewritten (dynamic partition overwrite):
+    this is how a retried micro-batch replaces its own earlier attempt.
+    """
     (
         df.withColumn(column, F.lit(value))
         .write.mode("overwrite")

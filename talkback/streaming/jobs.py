@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +29,11 @@ from talkback.operators import model as sentiment
 from talkback.operators.joins import has_overlaps, locate
 from talkback.operators.lexicon import lexicon_scores
 from talkback.operators.requests import drop_transport_fields, keep_post_requests, stamp_ingest_time
-from talkback.session import list_dirs, path_exists, write_marker
+from talkback.session import list_dirs, path_exists
 from talkback.sinks.files import write_json_lines, write_text_lines
 from talkback.sinks.tables import ensure_result_table, write_partition
 from talkback.sinks.topic import write_topic
+from talkback.sinks.versioned import latest_version, publish_version
 
 #: Time format of published events: ISO-8601 UTC with milliseconds.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
@@ -169,21 +172,31 @@ def run_sentiment_stream(
     return _trigger(writer.queryName("sentiment"), available_now).start()
 
 
-def latest_state_version(spark, path: str, before: int | None = None) -> int | None:
-    """Newest complete version of a state table, optionally older than ``before``."""
-    versions = [int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("v=")]
-    versions = [v for v in versions if (before is None or v < before) and path_exists(spark, f"{path}/v={v}/_SUCCESS")]
-    return max(versions) if versions else None
+def _state_batch(name: str) -> int:
+    return int(name.split("=", 1)[1].split("-", 1)[0])
+
+
+def latest_state_version(spark, path: str, before: int | None = None) -> str | None:
+    """Newest complete version folder of a state table, optionally for a batch before ``before``."""
+    names = [d for d in list_dirs(spark, path) if d.startswith("b=")]
+    names = [d for d in names if (before is None or _state_batch(d) < before) and path_exists(spark, f"{path}/{d}/_SUCCESS")]
+    return max(names, key=_state_batch) if names else None
 
 
 def merge_state(batch: DataFrame, batch_id: int, path: str, key: str = "videoId") -> None:
-    """Write version ``batch_id`` of the state table: earlier rows replaced by this batch's updates."""
+    """Write a new state version for ``batch_id``: earlier rows replaced by this batch's updates.
+
+    The base is the newest version of an earlier batch, so a retried batch
+    recomputes the same state; nothing is deleted and the marker publishes
+    the new version.
+    """
     spark = batch.sparkSession
     updated = sentiment_percentages(batch)
     prev = latest_state_version(spark, path, before=int(batch_id))
-    merged = updated if prev is None else spark.read.parquet(f"{path}/v={prev}").join(updated.select(key), key, "left_anti").unionByName(updated)
-    merged.write.mode("overwrite").parquet(f"{path}/v={int(batch_id)}")
-    write_marker(spark, f"{path}/_LATEST", str(int(batch_id)))
+    merged = updated if prev is None else spark.read.parquet(f"{path}/{prev}").join(updated.select(key), key, "left_anti").unionByName(updated)
+    name = f"b={int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(f"{path}/{name}")
+    publish_version(spark, path, name)
 
 
 def run_running_sentiment(messages: DataFrame, model: PipelineModel, state: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -201,6 +214,6 @@ def run_running_sentiment(messages: DataFrame, model: PipelineModel, state: str,
 
 
 def read_state(spark, path: str) -> DataFrame | None:
-    """The newest complete version of a state table, or None."""
-    v = latest_state_version(spark, path)
-    return None if v is None else spark.read.parquet(f"{path}/v={v}")
+    """The published version of a state table, or None."""
+    name = latest_version(spark, path) or latest_state_version(spark, path)
+    return None if name is None else spark.read.parquet(f"{path}/{name}")

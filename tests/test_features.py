@@ -12,7 +12,7 @@ from talkback.operators import features
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test."""
+    """MurmurHash3 x86 32-bit in plain Python, written out for the test."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed
     n = len(data) // 4 * 4
@@ -69,7 +69,7 @@ def test_known_buckets(spark):
     assert got == {(0, 39246), (0, 6023), (0, 62562), (1, 52572)}
 
 
-def test_buckets_match_reference_hash_and_sum_to_token_count(spark):
+def test_buckets_match_plain_murmur3_and_sum_to_token_count(spark):
     texts = ["Questo è un video bellissimo!!", "tanto  spazio\tqui", "emoji 🔥 e accenti é", "ok ok ok", ""]
     df = spark.createDataFrame(list(enumerate(texts)), "k INT, comment STRING")
     tf = features.term_frequencies(df, ["k"]).collect()
