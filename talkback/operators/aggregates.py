@@ -29,6 +29,16 @@ def video_counts(scored: DataFrame, keys: Sequence[str] = ("videoId",), predicti
     )
 
 
+def positive_counts(scored: DataFrame, keys: Sequence[str] = ("videoId",), prediction: str = "prediction") -> DataFrame:
+    """Per group: rows predicted 1.0 as ``positive_comments`` (0 when none)."""
+    return video_counts(scored, keys, prediction).select(*keys, "positive_comments")
+
+
+def negative_counts(scored: DataFrame, keys: Sequence[str] = ("videoId",), prediction: str = "prediction") -> DataFrame:
+    """Per group: rows predicted 0.0 as ``negative_comments`` (0 when none)."""
+    return video_counts(scored, keys, prediction).select(*keys, "negative_comments")
+
+
 def video_shares(scored: DataFrame, keys: Sequence[str] = ("videoId",), prediction: str = "prediction") -> DataFrame:
     """Per group: the two counts and their unrounded percentages."""
     return sentiment_percentages(video_counts(scored, keys, prediction))

@@ -74,3 +74,17 @@ def locate(
         grouped = joined.groupBy(key).agg(*[F.first(c, ignorenulls=False).alias(c) for c in others], best.alias("_best"))
         return grouped.select(*events.columns, *[F.col(f"_best.{f}").alias(f) for f in fields])
     return joined.select(*events.columns, *[F.col(f"_r_{f}").alias(f) for f in fields])
+
+
+def enrich_ip_location(
+    events: DataFrame, ranges: DataFrame, ip_col: str = "ip", key: str | None = None, fields: tuple[str, ...] = ("country", "city")
+) -> DataFrame:
+    """Add the location ``fields`` of the range holding each event's dotted IPv4 address.
+
+    Invalid, missing or uncovered addresses get nulls.
+    """
+    from talkback.functions.network import ipv4_number
+
+    numbered = events.withColumn("_ip_number", ipv4_number(ip_col))
+    located = locate(numbered, "_ip_number", ranges, fields, key=key)
+    return located.drop("_ip_number")

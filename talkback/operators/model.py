@@ -81,6 +81,16 @@ def sentiment_pipeline(
     )
 
 
+def fit_classifier(features: DataFrame, label: str = LABEL, features_col: str = "features"):
+    """Logistic regression with Spark's defaults on an already featurised table."""
+    return LogisticRegression(featuresCol=features_col, labelCol=label).fit(features)
+
+
+def select_scored(df: DataFrame) -> DataFrame:
+    """Keep ``created_at``, ``videoTitle``, ``videoId``, ``comment`` and ``prediction``."""
+    return df.select("created_at", "videoTitle", "videoId", "comment", "prediction")
+
+
 def fit_sentiment_model(posts: DataFrame, **params) -> PipelineModel:
     """Fit the pipeline on the usable rows of ``posts``."""
     label = params.get("label", LABEL)

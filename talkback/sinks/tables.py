@@ -42,6 +42,11 @@ def write_partition(df: DataFrame, path: str, column: str, value, fmt: str = "pa
     )
 
 
+def write_documents(df: DataFrame, batch_id: int, target: str) -> None:
+    """Store one micro-batch of result rows in the result table at ``target`` (partition ``batch_id``)."""
+    write_partition(df, target, "batch_id", int(batch_id))
+
+
 def read_result_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a result table with its declared schema (partition column included)."""
     return spark.read.schema(schema).parquet(path)

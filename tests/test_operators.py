@@ -191,3 +191,16 @@ def test_recent_rows_include_both_ends(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "k INT, created_at TIMESTAMP")
     assert sorted(r.k for r in recent_rows(df, now).collect()) == [0, 1, 3]
     assert sorted(r.k for r in recent_rows(df).collect()) == [0, 1, 3]
+
+
+def test_positive_and_negative_counts_default_to_zero(spark):
+    scored = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "videoId STRING, prediction DOUBLE")
+    assert {r.videoId: r.positive_comments for r in aggregates.positive_counts(scored).collect()} == {"a": 1, "b": 0}
+    assert {r.videoId: r.negative_comments for r in aggregates.negative_counts(scored).collect()} == {"a": 0, "b": 1}
+
+
+def test_enrich_ip_location(spark):
+    ranges = spark.createDataFrame([(167772160, 167772415, "IT", "Roma")], schemas.IP_RANGE)
+    events = spark.createDataFrame([(1, "10.0.0.0"), (2, "10.0.0.255"), (3, "10.0.1.0"), (4, "999.1.1.1"), (5, None)], "event_id BIGINT, ip STRING")
+    got = {r.event_id: (r.country, r.city) for r in joins.enrich_ip_location(events, ranges).collect()}
+    assert got == {1: ("IT", "Roma"), 2: ("IT", "Roma"), 3: (None, None), 4: (None, None), 5: (None, None)}

@@ -180,3 +180,20 @@ def test_folder_index_upserts_by_id(spark, scratch_dir):
     stored = folder_index_read(spark, path).collect()
     assert [r.doc_id for r in stored] == ["comments-0-1"]
     assert json.loads(stored[0].document)["created_at"] == "2026-03-01T12:00:00"
+
+
+def test_line_stream_reads_finished_files(spark, scratch_dir):
+    logs = os.path.join(scratch_dir, "logs")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "access.log.1"), "w", encoding="utf-8") as f:
+        f.write('10.0.0.1 - - "GET / HTTP/1.1" 200\n\n  padded line  \n')
+    from talkback.sources.files import read_line_stream
+
+    out = os.path.join(scratch_dir, "out")
+    q = read_line_stream(spark, logs, "nginx").writeStream.format("json").option("path", out).option(
+        "checkpointLocation", os.path.join(scratch_dir, "ck")
+    ).trigger(availableNow=True).start()
+    run_until_done(q)
+    rows = spark.read.schema("message STRING, path STRING, type STRING").json(out).collect()
+    assert sorted(r.message for r in rows) == sorted(['10.0.0.1 - - "GET / HTTP/1.1" 200', "", "  padded line  "])
+    assert {r.type for r in rows} == {"nginx"}
