@@ -143,7 +143,7 @@ def attach_video_title(threads: DataFrame, items: DataFrame, max_broadcast_rows:
 def harvest_comments(
     charts: DataFrame,
     threads: DataFrame,
-    regions: Iterable[str] = ("IT",),
+    regions: Iterable[str] | None = ("IT",),
     n_videos: int = 10,
     n_threads: int = 100,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -151,10 +151,13 @@ def harvest_comments(
     """One comment record per kept chart item and kept thread.
 
     A kept item is among the first ``n_videos`` of a successful response of
-    one of ``regions``; a kept thread is among the first ``n_threads`` of a
-    successful fetch.  Failed fetches are skipped and the rest go on.
+    one of ``regions`` (every region when ``regions`` is None); a kept
+    thread is among the first ``n_threads`` of a successful fetch.  Failed
+    fetches are skipped and the rest go on.
     """
-    items = keep_regions(flatten_chart(charts.where(F.col("error").isNull()), n_videos), regions)
+    items = flatten_chart(charts.where(F.col("error").isNull()), n_videos)
+    if regions is not None:
+        items = keep_regions(items, regions)
     comments = flatten_threads(threads.where(F.col("error").isNull()), n_threads)
     joined = attach_video_title(comments, items, max_broadcast_rows)
     return joined.select(

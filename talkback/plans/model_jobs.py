@@ -147,10 +147,7 @@ def recent_video_sentiment(spark: SparkSession, folder: str, now=None, minutes:
 
 
 def _scored_harvest(spark: SparkSession, folder: str, regions: Iterable[str] | None) -> DataFrame:
-    c = charts(spark, folder)
-    if regions is None:
-        regions = [r["region"] for r in c.where(F.col("region").isNotNull()).select("region").distinct().collect()]
-    records = harvest.harvest_comments(c, threads(spark, folder), regions)
+    records = harvest.harvest_comments(charts(spark, folder), threads(spark, folder), regions)
     rows = with_text(records).where(F.col("videoId").isNotNull())
     return materialize(sentiment.score(sentiment_model(spark, folder), rows))
 

@@ -10,6 +10,7 @@ latest document per id in published snapshots (see :mod:`talkback.sinks.versione
 from __future__ import annotations
 
 import json
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable
 
@@ -48,6 +49,23 @@ class HttpBulkTransport:
             raise RuntimeError("bulk request had failed items")
 
 
+def create_index(url: str, index: str, mapping: dict = RESULT_MAPPING, timeout: float = 60.0) -> bool:
+    """Create ``index`` with ``mapping`` if it is absent; True when created.
+
+    An index that already exists is left as it is, so a rerun is harmless.
+    """
+    req = urllib.request.Request(
+        f"{url.rstrip('/')}/{index}", data=json.dumps(mapping).encode("utf-8"), method="PUT", headers={"Content-Type": "application/json"}
+    )
+    try:
+        with urllib.request.urlopen(req, timeout=timeout) as resp:
+            return bool(json.loads(resp.read().decode("utf-8")).get("acknowledged"))
+    except urllib.error.HTTPError as err:
+        if err.code == 400:
+            return False
+        raise
+
+
 def bulk_bodies(rows: Iterable, index: str, batch_size: int) -> Iterable[str]:
     """Newline-delimited bulk bodies of at most ``batch_size`` index actions."""
     lines: list[str] = []

@@ -197,3 +197,34 @@ def test_line_stream_reads_finished_files(spark, scratch_dir):
     rows = spark.read.schema("message STRING, path STRING, type STRING").json(out).collect()
     assert sorted(r.message for r in rows) == sorted(['10.0.0.1 - - "GET / HTTP/1.1" 200', "", "  padded line  "])
     assert {r.type for r in rows} == {"nginx"}
+
+
+class FileTransport:
+    """Stands in for the index's bulk endpoint: each bulk body becomes one file."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, body):
+        import uuid
+
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w", encoding="utf-8") as f:
+            f.write(body)
+
+
+def test_bulk_upsert_sends_one_action_per_document(spark, scratch_dir):
+    from talkback.sinks.search import bulk_upsert
+
+    docs = spark.createDataFrame([(f"comments-0-{i}", json.dumps({"n": i})) for i in range(25)], "doc_id STRING, document STRING").repartition(3)
+    sent = os.path.join(scratch_dir, "sent")
+    os.makedirs(sent)
+    bulk_upsert(docs, "videos", FileTransport(sent), batch_size=4)
+    lines = []
+    for name in os.listdir(sent):
+        with open(os.path.join(sent, name), encoding="utf-8") as f:
+            body = f.read()
+        assert body.endswith("\n") and body.count("\n") <= 8
+        lines += body.splitlines()
+    actions = [json.loads(x) for x in lines[0::2]]
+    assert sorted(a["index"]["_id"] for a in actions) == sorted(f"comments-0-{i}" for i in range(25))
+    assert {a["index"]["_index"] for a in actions} == {"videos"}
