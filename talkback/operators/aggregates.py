@@ -54,7 +54,7 @@ def attach_video_counts(
     """Put the group's counts and percentages on every scored row.
 
     Rows with a null key find no group and are dropped.  The per-group table
-    is computed once and checkpointed to the shared folder, then
+    is computed once and written to the shared folder, then
     size-checked and broadcast when small; otherwise the join shuffles on
     the keys and adaptive execution splits a hot video's partition.
     ``scored`` should be materialised (or cheap to recompute) since it is
@@ -107,7 +107,7 @@ def distinct_texts_per_video(
     estimate with one small sketch per video and task.  Videos whose
     estimate is under ``exact_below`` are recounted exactly from distinct
     (video, text) pairs, so small counts are exact; the estimate never
-    exceeds the message count.  The per-video table is checkpointed to the
+    exceeds the message count.  The per-video table is written to the
     shared folder, since both passes read it.
     """
     rows = messages.where(F.col(key).isNotNull())

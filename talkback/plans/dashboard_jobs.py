@@ -3,7 +3,7 @@
 The dashboard shows the last fifteen minutes of scored comments: overall
 totals, each video's positive and negative shares, a per-minute timeline
 and the most frequent words split by predicted sentiment.  All panels come
-from one checkpointed set of scored rows and are returned as one long
+from one materialised set of scored rows and are returned as one long
 table keyed by ``(panel, key)``.
 """
 

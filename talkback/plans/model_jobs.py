@@ -3,7 +3,7 @@
 The model is fitted on the usable rows of the labelled posts and saved
 under the shared folder keyed by a fingerprint of those rows; every scoring
 job loads it (fitting it once if absent).  Scored rows that feed per-video
-figures are checkpointed before counting, so scoring runs once even though
+figures are written once to the shared folder before counting, so scoring runs once even though
 the rows are read twice (for the counts and for the rows themselves).
 """
 
@@ -99,7 +99,7 @@ def score_comments_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored comment messages with text and video, time formatted, checkpointed."""
+    """Scored comment messages with text and video, time formatted, written once to the shared folder."""
     rows = with_text(decoded_comments(spark, folder)).where(F.col("videoId").isNotNull())
     rows = rows.withColumn("created_at", format_created_at("created_at"))
     scored = sentiment.score(sentiment_model(spark, folder), rows)

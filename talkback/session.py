@@ -100,10 +100,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def materialize(df):
-    """Checkpoint ``df`` to the shared folder (eagerly) and return the checkpointed copy.
+    """Write ``df`` once as a Parquet table in the shared folder and return it read back.
 
-    This cuts lineage, so a lost executor recomputes nothing upstream, and
-    lets a result that is read more than once be computed once.
+    This computes ``df`` exactly once (an RDD checkpoint would compute it
+    twice unless cached), cuts lineage so a lost executor recomputes nothing
+    upstream, and gives later stages a columnar, prunable table with real
+    size statistics.  The tables live under ``talkback/materialized`` in the
+    shared folder, where a retention policy may clear old ones.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/talkback/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

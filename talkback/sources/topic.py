@@ -57,7 +57,7 @@ def read_topic(
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder).where(F.col("topic") == topic)
+    return reader.parquet(folder).where(F.col("topic") == topic).select(*schemas.TOPIC_ROW.fieldNames())
 
 
 def replay_topic(spark: SparkSession, source: str, topic: str) -> DataFrame:
@@ -74,4 +74,5 @@ def replay_topic(spark: SparkSession, source: str, topic: str) -> DataFrame:
             .option("endingOffsets", "latest")
             .load()
         )
-    return spark.read.schema(schemas.TOPIC_ROW).parquet(source).where(F.col("topic") == topic)
+    rows = spark.read.schema(schemas.TOPIC_ROW).parquet(source).where(F.col("topic") == topic)
+    return rows.select(*schemas.TOPIC_ROW.fieldNames())
