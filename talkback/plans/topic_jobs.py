@@ -133,7 +133,7 @@ def approx_distinct_comments_per_video(spark: SparkSession, folder: str) -> Data
     return aggregates.distinct_texts_per_video(decoded_comments(spark, folder))
 
 
-APPROX_DISTINCT_COMMENTS_PER_VIDEO_SQL = f"""WITH {DECODED_COMMENTS_CTE}
+EXACT_DISTINCT_COMMENTS_PER_VIDEO_SQL = f"""WITH {DECODED_COMMENTS_CTE}
 SELECT videoId, COUNT(*) AS messages, COUNT(DISTINCT comment) AS distinct_comments
 FROM decoded WHERE videoId IS NOT NULL GROUP BY videoId"""
 

@@ -41,3 +41,18 @@ def test_every_sql_has_a_job():
 def test_job_matches_sql(spark, scale, name, fn, sql):
     folder = sf_dir(scale)
     assert_same_rows(fn(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_estimate_within_bound_of_exact_count(spark, scale):
+    folder = sf_dir(scale)
+    got = {r.videoId: (r.messages, r.distinct_comments) for r in topic_jobs.approx_distinct_comments_per_video(spark, folder).collect()}
+    exact = {r[0]: (r[1], r[2]) for r in duck(folder).execute(topic_jobs.EXACT_DISTINCT_COMMENTS_PER_VIDEO_SQL).fetchall()}
+    assert got.keys() == exact.keys()
+    for video, (messages, distinct) in exact.items():
+        est_messages, est = got[video]
+        assert est_messages == messages and est <= messages
+        if distinct < 100:
+            assert est == distinct
+        else:
+            assert abs(est - distinct) <= 0.05 * distinct
