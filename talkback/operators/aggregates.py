@@ -58,10 +58,12 @@ def attach_video_counts(
     size-checked and broadcast when small; otherwise the join shuffles on
     the keys and adaptive execution splits a hot video's partition.
     ``scored`` should be materialised (or cheap to recompute) since it is
-    read twice.
+    read twice.  A caller that already holds the per-group table (for
+    example cached within a micro-batch) passes it as ``counts``.
     """
-    shares = counts if counts is not None else video_shares(scored.where(_keys_present(keys)), keys, prediction)
-    shares = broadcast_if_small(materialize(shares), max_broadcast_rows)
+    if counts is None:
+        counts = materialize(video_shares(scored.where(_keys_present(keys)), keys, prediction))
+    shares = broadcast_if_small(counts, max_broadcast_rows)
     return scored.where(_keys_present(keys)).join(shares, list(keys), "inner")
 
 

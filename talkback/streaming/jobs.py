@@ -139,16 +139,18 @@ def score_batch(batch: DataFrame, model: PipelineModel, batch_id: int, results:
         rows = batch.where(F.col("comment").isNotNull() & F.col("videoId").isNotNull())
         rows = rows.select("partition", "offset", "videoId", format_created_at("created_at").alias("created_at"), "videoTitle", "comment")
         scored = sentiment.score(model, rows).persist()
+        counts = aggregates.video_shares(scored).persist()
         try:
             if scored.isEmpty():
                 return
-            joined = aggregates.attach_video_counts(scored)
+            joined = aggregates.attach_video_counts(scored, counts=counts)
             out = joined.select(
                 "partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction",
                 "positive_comments", "negative_comments", "positive_percentage", "negative_percentage",
             )
             write_partition(out, results, "batch_id", int(batch_id))
         finally:
+            counts.unpersist()
             scored.unpersist()
     finally:
         batch.unpersist()
