@@ -14,8 +14,9 @@ from talkback.functions.decode import utf8_text
 from talkback.functions.shares import sentiment_percentages
 from talkback.operators.aggregates import video_counts
 from talkback.operators.requests import keep_post_requests
-from talkback.plans.inputs import requests, table
+from talkback.plans.inputs import decoded_comments, requests, table
 from talkback.plans.model_jobs import scored_topic
+from talkback.plans.topic_jobs import DECODED_COMMENTS_CTE
 from talkback.schemas import TOPIC_ROW
 
 BODY_FIELDS = ("videoId", "videoTitle", "created_at", "comment", "message")
@@ -80,3 +81,22 @@ def hourly_video_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment_percentages(counts).select(
         "videoId", "hour", "positive_comments", "negative_comments", "positive_percentage", "negative_percentage"
     )
+
+
+def late_comment_messages(spark: SparkSession, folder: str, threshold_hours: float = 1.0) -> DataFrame:
+    """Comment messages published more than ``threshold_hours`` after they were created.
+
+    The lag is the broker timestamp minus the payload's ``created_at``; it is
+    computed per message (no ordering across the topic), and sizes the
+    watermark that windowed counts over ``created_at`` would need.
+    """
+    d = decoded_comments(spark, folder).where(F.col("created_at").isNotNull())
+    lag = (F.unix_micros("timestamp") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
+    late = d.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > F.lit(float(threshold_hours) * 3600.0))
+    return late.select("partition", "offset", "videoId", "created_at", "timestamp", "lag_seconds")
+
+
+LATE_COMMENT_MESSAGES_SQL = f"""WITH {DECODED_COMMENTS_CTE}
+SELECT "partition", "offset", videoId, created_at, "timestamp",
+    (epoch_us("timestamp") - epoch_us(created_at)) / 1000000.0 AS lag_seconds
+FROM decoded WHERE created_at IS NOT NULL AND (epoch_us("timestamp") - epoch_us(created_at)) / 1000000.0 > 3600.0"""
