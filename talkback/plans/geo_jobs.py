@@ -108,3 +108,24 @@ def plugin_message_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         "event_id", F.col("score").cast("bigint").alias("matched_words")
     )
     return scored.join(hits, "event_id").select("event_id", "message", "matched_words", "score", "sentiment")
+
+
+#: DuckDB: the address as a number when valid.
+_IP_NUMBER = rf"""CASE WHEN {_IP_OK} AND list_max(list_transform(string_split(e.ip, '.'), lambda x: CAST(x AS INTEGER))) <= 255
+    THEN CAST(string_split(e.ip, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(e.ip, '.')[2] AS BIGINT) * 65536
+       + CAST(string_split(e.ip, '.')[3] AS BIGINT) * 256 + CAST(string_split(e.ip, '.')[4] AS BIGINT) END"""
+
+GEOIP_DATABASE_LOCATION_SQL = f"""WITH n AS (SELECT e.event_id, e.ip, {_IP_NUMBER} AS ip_number FROM geo_events e),
+m AS (
+    SELECT n.*, r.country, r.city FROM n LEFT JOIN ip_ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end
+    QUALIFY row_number() OVER (PARTITION BY n.event_id ORDER BY r.ip_start DESC NULLS LAST) = 1)
+SELECT event_id, ip, ip_number, country IS NOT NULL AS located, country, city FROM m"""
+
+PLUGIN_MESSAGE_SENTIMENT_SQL = f"""WITH s AS (
+    SELECT e.event_id, e.message,
+        COALESCE((SELECT COUNT(*) FROM unnest({_WORDS}) AS t(w) JOIN lexicon l ON l.term = t.w), 0) AS matched_words,
+        COALESCE((SELECT SUM(l.weight) FROM unnest({_WORDS}) AS t(w) JOIN lexicon l ON l.term = t.w), 0.0) AS score
+    FROM geo_events e)
+SELECT event_id, message, CAST(matched_words AS BIGINT) AS matched_words, score,
+    CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative' ELSE 'neutral' END AS sentiment
+FROM s"""

@@ -113,3 +113,8 @@ def running_video_sentiment(spark: SparkSession, folder: str, state: str | None
 def latest_results(spark: SparkSession, results: str) -> DataFrame:
     """All stored rows of a result table (every micro-batch)."""
     return read_result_table(spark, results, schemas.RESULT_ROW).where(F.col("batch_id").isNotNull())
+
+
+CONNECT_FILE_SOURCE_SQL = """SELECT path, line_no,
+    '{"schema":{"type":"string","optional":false},"payload":' || CAST(to_json(message) AS VARCHAR) || '}' AS value
+FROM access_log_lines"""
