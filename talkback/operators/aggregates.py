@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from talkback.functions.shares import sentiment_percentages
 from talkback.functions.text import words
-from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, skew_safe_join
 from talkback.session import materialize
 
 COUNT_COLUMNS = ("positive_comments", "negative_comments")
@@ -54,17 +54,18 @@ def attach_video_counts(
     """Put the group's counts and percentages on every scored row.
 
     Rows with a null key find no group and are dropped.  The per-group table
-    is computed once and written to the shared folder, then
-    size-checked and broadcast when small; otherwise the join shuffles on
-    the keys and adaptive execution splits a hot video's partition.
+    is computed once and written to the shared folder, then size-checked
+    and broadcast when small; otherwise hot videos are broadcast-joined and
+    only the other rows are shuffled on the keys (see
+    :func:`talkback.operators.joins.skew_safe_join`).
     ``scored`` should be materialised (or cheap to recompute) since it is
     read twice.  A caller that already holds the per-group table (for
     example cached within a micro-batch) passes it as ``counts``.
     """
     if counts is None:
         counts = materialize(video_shares(scored.where(_keys_present(keys)), keys, prediction))
-    shares = broadcast_if_small(counts, max_broadcast_rows)
-    return scored.where(_keys_present(keys)).join(shares, list(keys), "inner")
+    weight = F.col("positive_comments") + F.col("negative_comments")
+    return skew_safe_join(scored.where(_keys_present(keys)), counts, list(keys), weight, max_broadcast_rows)
 
 
 def _keys_present(keys: Sequence[str]) -> F.Column:

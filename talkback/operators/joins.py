@@ -34,13 +34,19 @@ def ranges_by_prefix(ranges: DataFrame, start: str = "ip_start", end: str = "ip_
 
 
 def has_overlaps(ranges: DataFrame, start: str = "ip_start", end: str = "ip_end", bits: int = 16) -> bool:
-    """Whether any two ranges share an address (a distributed self-join by prefix)."""
-    a = ranges_by_prefix(ranges.select(F.col(start).alias("s"), F.col(end).alias("e")), "s", "e", bits).alias("a")
-    b = ranges_by_prefix(ranges.select(F.col(start).alias("s"), F.col(end).alias("e")), "s", "e", bits).alias("b")
-    clash = a.join(b, F.col("a._prefix") == F.col("b._prefix")).where(
-        (F.col("a.s") < F.col("b.s")) & (F.col("b.s") <= F.col("a.e"))
-        | ((F.col("a.s") == F.col("b.s")) & (F.col("a.e") != F.col("b.e")))
-    )
+    """Whether any two ranges share an address.
+
+    Ranges are spread over the address prefixes they cover; within each
+    prefix, sorted by start, a range overlaps an earlier one exactly when
+    its start is at most the largest end seen before it.  Each window holds
+    one prefix's ranges, so no pairs are generated and no task sees more
+    than one prefix.
+    """
+    from pyspark.sql import Window
+
+    spread = ranges_by_prefix(ranges.select(F.col(start).alias("_s"), F.col(end).alias("_e")), "_s", "_e", bits)
+    before = Window.partitionBy("_prefix").orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
+    clash = spread.withColumn("_prev_end", F.max("_e").over(before)).where(F.col("_s") <= F.col("_prev_end"))
     return len(clash.take(1)) > 0
 
 
@@ -88,3 +94,30 @@ def enrich_ip_location(
     numbered = events.withColumn("_ip_number", ipv4_number(ip_col))
     located = locate(numbered, "_ip_number", ranges, fields, key=key)
     return located.drop("_ip_number")
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: list[str],
+    weight: F.Column,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_share: float = 0.001,
+) -> DataFrame:
+    """Inner-join a per-key table ``small`` onto ``big``, safe against hot keys.
+
+    ``small`` should be materialised; ``weight`` is its column of ``big``
+    rows per key.  When ``small`` fits the broadcast bound it is broadcast.
+    Otherwise the keys holding more than ``hot_share`` of all rows (at most
+    ``1/hot_share`` keys, a proven bound) are broadcast-joined, and only the
+    remaining rows are shuffled on the keys, so no task receives a hot key.
+    """
+    n = small.limit(max_broadcast_rows + 1).count()
+    if n <= max_broadcast_rows:
+        return big.join(F.broadcast(small), keys, "inner")
+    total = small.agg(F.sum(weight).alias("t")).first()["t"] or 0
+    hot = small.where(weight > F.lit(total * hot_share))
+    hot_keys = F.broadcast(hot.select(*keys))
+    hot_rows = big.join(F.broadcast(hot), keys, "inner")
+    cold_rows = big.join(hot_keys, keys, "left_anti").join(small.join(hot_keys, keys, "left_anti"), keys, "inner")
+    return hot_rows.unionByName(cold_rows)

@@ -204,3 +204,25 @@ def test_enrich_ip_location(spark):
     events = spark.createDataFrame([(1, "10.0.0.0"), (2, "10.0.0.255"), (3, "10.0.1.0"), (4, "999.1.1.1"), (5, None)], "event_id BIGINT, ip STRING")
     got = {r.event_id: (r.country, r.city) for r in joins.enrich_ip_location(events, ranges).collect()}
     assert got == {1: ("IT", "Roma"), 2: ("IT", "Roma"), 3: (None, None), 4: (None, None), 5: (None, None)}
+
+
+def test_skew_safe_join_without_broadcast_keeps_every_row(spark):
+    rows = [("hot", float(i % 3 == 0)) for i in range(3000)] + [(f"v{i}", float(i % 2)) for i in range(500)] + [(None, 1.0)]
+    scored = spark.createDataFrame(rows, "videoId STRING, prediction DOUBLE")
+    forced = aggregates.attach_video_counts(scored, max_broadcast_rows=10)
+    default = aggregates.attach_video_counts(scored)
+
+    def key(r):
+        return (r.videoId, r.prediction, r.positive_comments, r.negative_comments)
+
+    assert sorted(map(key, forced.collect())) == sorted(map(key, default.collect()))
+    assert forced.count() == 3500
+    hot = forced.where("videoId = 'hot'").select("positive_comments", "negative_comments").distinct().collect()
+    assert [(r.positive_comments, r.negative_comments) for r in hot] == [(1000, 2000)]
+
+
+def test_overlap_check_spans_prefixes(spark):
+    wide = spark.createDataFrame([(0, (1 << 20) - 1, "AA", None), (1 << 20, (1 << 21) - 1, "BB", None)], schemas.IP_RANGE)
+    assert not joins.has_overlaps(wide)
+    inside = wide.unionByName(spark.createDataFrame([(5 << 16, (5 << 16) + 10, "CC", None)], schemas.IP_RANGE))
+    assert joins.has_overlaps(inside)
