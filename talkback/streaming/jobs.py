@@ -193,12 +193,18 @@ def merge_state(batch: DataFrame, batch_id: int, path: str, key: str = "videoId"
     the new version.
     """
     spark = batch.sparkSession
-    updated = sentiment_percentages(batch)
-    prev = latest_state_version(spark, path, before=int(batch_id))
-    merged = updated if prev is None else spark.read.parquet(f"{path}/{prev}").join(updated.select(key), key, "left_anti").unionByName(updated)
-    name = f"b={int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(f"{path}/{name}")
-    publish_version(spark, path, name)
+    # The batch is read twice below; caching it first runs the stateful plan once.
+    batch = batch.persist()
+    try:
+        batch.count()
+        updated = sentiment_percentages(batch)
+        prev = latest_state_version(spark, path, before=int(batch_id))
+        merged = updated if prev is None else spark.read.parquet(f"{path}/{prev}").join(updated.select(key), key, "left_anti").unionByName(updated)
+        name = f"b={int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(f"{path}/{name}")
+        publish_version(spark, path, name)
+    finally:
+        batch.unpersist()
 
 
 def run_running_sentiment(messages: DataFrame, model: PipelineModel, state: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
