@@ -15,6 +15,7 @@ from talkback.operators import aggregates, features
 from talkback.operators.lexicon import lexicon_scores
 from talkback.operators.recent import recent_rows
 from talkback.plans.inputs import comment_messages, decoded_comments, table, with_text
+from talkback.session import materialize
 
 KEY = ("partition", "offset")
 
@@ -233,7 +234,9 @@ FROM scored WHERE videoId IS NOT NULL GROUP BY videoId"""
 def video_sentiment_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Every comment with its video's counts and shares over the whole topic, lexicon-labelled."""
     scored = _lexicon_predictions(spark, folder).withColumn("created_at", format_created_at("created_at"))
-    joined = aggregates.attach_video_counts(scored)
+    cols = ("partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction")
+    # Decoding and word extraction dominate; write the scored rows once for both reads.
+    joined = aggregates.attach_video_counts(materialize(scored.select(*cols)))
     return joined.select(
         "partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction",
         "positive_comments", "negative_comments", "positive_percentage", "negative_percentage",
