@@ -28,13 +28,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    a local-mode session may fall back to a new temporary folder; on a
+    Reads ``spark.checkpoint.dir``, which stays the same across application
+    runs, so stream checkpoints and saved models are found again after a
+    restart; failing that, the context's checkpoint folder.  Only a
+    local-mode session may fall back to a new temporary folder; on a
     cluster a machine-local folder would not survive a lost executor, so an
     unset setting is an error there.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not sc.master.startswith("local"):
