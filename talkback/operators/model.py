@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkback.operators.features import MIN_DOC_FREQ, NUM_FEATURES, hashing_tf, stop_word_remover, stop_words, tokenizer
-from talkback.session import read_marker, shared_dir, write_marker
+from talkback.session import read_marker, state_root, write_marker
 
 LABEL = "positive"
 TEXT = "comment"
@@ -107,7 +107,7 @@ def training_fingerprint(posts: DataFrame, label: str = LABEL, text: str = TEXT,
 
 
 def model_path(spark: SparkSession, fingerprint: str) -> str:
-    return f"{shared_dir(spark)}/talkback/models/sentiment-{fingerprint}"
+    return f"{state_root(spark)}/models/sentiment-{fingerprint}"
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:

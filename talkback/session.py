@@ -47,10 +47,19 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+#: Version of the layout of job folders; a new layout starts in fresh folders.
+STATE_LAYOUT = "v1"
+
+
+def state_root(spark: SparkSession) -> str:
+    """Root of every folder the jobs keep under the shared folder."""
+    return f"{shared_dir(spark)}/talkback/{STATE_LAYOUT}"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs."""
     key = hashlib.sha1("\x00".join(os.path.abspath(i) if "://" not in i else i for i in inputs).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/talkback/{job}/{key}"
+    return f"{state_root(spark)}/{job}/{key}"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -107,12 +116,12 @@ def materialize(df):
     This computes ``df`` exactly once (an RDD checkpoint would compute it
     twice unless cached), cuts lineage so a lost executor recomputes nothing
     upstream, and gives later stages a columnar, prunable table with real
-    size statistics.  The tables live under ``talkback/materialized`` in the
+    size statistics.  The tables live under ``talkback/v1/materialized`` in the
     shared folder, where a retention policy may clear old ones.
     """
     import uuid
 
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/talkback/materialized/{uuid.uuid4().hex}"
+    path = f"{state_root(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
