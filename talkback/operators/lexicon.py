@@ -40,9 +40,8 @@ def lexicon_scores(
     row key) is needed only for lexicons too large to inline.
     """
     weights = lexicon.groupBy("term").agg(F.sum("weight").alias("weight"))
-    n = weights.limit(max_inline_terms + 1).count()
-    if n <= max_inline_terms:
-        rows = weights.collect()
+    rows = weights.limit(max_inline_terms + 1).collect()
+    if len(rows) <= max_inline_terms:
         table = F.create_map(*[x for r in rows for x in (F.lit(r["term"]), F.lit(float(r["weight"])))]) if rows else None
         if table is None:
             score = F.lit(0.0)
