@@ -1,24 +1,42 @@
 """Joins whose strategy depends on a checked size.
 
-A side is broadcast only after counting it against a bound; beyond the
-bound the join shuffles on its keys and adaptive execution splits skewed
-partitions.  Callers pass a side that is cheap to count (materialised, or a
-small aggregate).
+A side is broadcast only after measuring its rows and bytes against
+bounds; beyond them the join shuffles on its keys (with hot keys split
+out where the per-key sizes are known, else left to adaptive execution).
+Callers pass a side that is cheap to measure (materialised, or a small
+aggregate).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Largest row count that is broadcast without further thought.
+#: Largest row count that is broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+#: Largest measured size, in bytes, that is broadcast.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _row_bytes(df: DataFrame) -> F.Column:
+    """Bytes of one row: UTF-8 length of string columns, 8 per other column."""
+    parts = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8) for f in df.schema.fields]
+    total = F.lit(0)
+    for p in parts:
+        total = total + p
+    return total.cast("bigint")
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes (one bounded job)."""
+    r = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    return r["n"] <= max_rows and (r["b"] or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its measured rows and bytes are within bounds, else ``df``."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def ranges_by_prefix(ranges: DataFrame, start: str = "ip_start", end: str = "ip_end", bits: int = 16) -> DataFrame:
@@ -112,8 +130,7 @@ def skew_safe_join(
     ``1/hot_share`` keys, a proven bound) are broadcast-joined, and only the
     remaining rows are shuffled on the keys, so no task receives a hot key.
     """
-    n = small.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
+    if fits_broadcast(small, max_broadcast_rows):
         return big.join(F.broadcast(small), keys, "inner")
     total = small.agg(F.sum(weight).alias("t")).first()["t"] or 0
     hot = small.where(weight > F.lit(total * hot_share))
