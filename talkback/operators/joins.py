@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talkback.session import materialize
+
 #: Largest row count that is broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 #: Largest measured size, in bytes, that is broadcast.
@@ -68,6 +70,40 @@ def has_overlaps(ranges: DataFrame, start: str = "ip_start", end: str = "ip_end"
     return len(clash.take(1)) > 0
 
 
+def _range_join(probe: DataFrame, expanded: DataFrame, number_col: str) -> DataFrame:
+    cond = (F.col("_probe") == F.col("_prefix")) & F.col(number_col).between(F.col("_lo"), F.col("_hi"))
+    return probe.join(expanded, cond, "left")
+
+
+def _with_null_ranges(probe: DataFrame, expanded: DataFrame) -> DataFrame:
+    """``probe`` with the range columns present and null (no range can match)."""
+    return probe.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in expanded.schema.fields])
+
+
+def _split_hot_prefixes(probe: DataFrame, expanded: DataFrame, number_col: str, max_broadcast_rows: int, hot_share: float) -> DataFrame:
+    """Range join without a broadcast of every range, safe against hot prefixes.
+
+    Addresses that are invalid never meet the shuffle.  There are at most
+    65,536 prefixes, so counting events per prefix gives a small table; the
+    prefixes holding more than ``hot_share`` of the events (at most
+    ``1/hot_share``) take a broadcast join with their own ranges when those
+    fit the bounds, and only the other events are shuffled by prefix.
+    """
+    known = probe.where(F.col("_probe").isNotNull())
+    unknown = _with_null_ranges(probe.where(F.col("_probe").isNull()), expanded)
+    per_prefix = materialize(known.groupBy("_probe").agg(F.count(F.lit(1)).alias("_n")))
+    total = per_prefix.agg(F.sum("_n").alias("t")).first()["t"] or 0
+    hot = per_prefix.where(F.col("_n") > F.lit(total * hot_share)).select(F.col("_probe").alias("_prefix"))
+    hot_ranges = expanded.join(F.broadcast(hot), "_prefix", "left_semi")
+    if not fits_broadcast(hot_ranges, max_broadcast_rows):
+        return _range_join(known, expanded, number_col).unionByName(unknown)
+    hot_keys = F.broadcast(hot.select(F.col("_prefix").alias("_probe")))
+    hot_rows = _range_join(known.join(hot_keys, "_probe", "left_semi"), F.broadcast(hot_ranges), number_col)
+    cold_ranges = expanded.join(F.broadcast(hot), "_prefix", "left_anti")
+    cold_rows = _range_join(known.join(hot_keys, "_probe", "left_anti"), cold_ranges, number_col)
+    return hot_rows.unionByName(cold_rows).unionByName(unknown)
+
+
 def locate(
     events: DataFrame,
     number_col: str,
@@ -77,9 +113,13 @@ def locate(
     start: str = "ip_start",
     end: str = "ip_end",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_share: float = 0.001,
 ) -> DataFrame:
     """Attach ``fields`` of the range holding ``number_col`` (nulls when none does).
 
+    Ranges are spread over their 16-bit prefixes and joined on the prefix
+    plus the range test: broadcast when the spread table fits the bounds,
+    else with hot prefixes split out (see :func:`_split_hot_prefixes`).
     When ranges overlap, the one with the greatest start wins; that needs a
     unique ``key`` on ``events`` to regroup the matches.  Disjoint ranges
     (checked) need no regrouping.
@@ -88,10 +128,11 @@ def locate(
     expanded = ranges_by_prefix(ranges.select(start, end, *fields), start, end).withColumnRenamed(start, "_lo").withColumnRenamed(end, "_hi")
     for f in fields:
         expanded = expanded.withColumnRenamed(f, f"_r_{f}")
-    expanded = broadcast_if_small(expanded, max_broadcast_rows)
     probe = events.withColumn("_probe", F.floor(F.col(number_col) / step).cast("bigint"))
-    cond = (F.col("_probe") == F.col("_prefix")) & F.col(number_col).between(F.col("_lo"), F.col("_hi"))
-    joined = probe.join(expanded, cond, "left")
+    if fits_broadcast(expanded, max_broadcast_rows):
+        joined = _range_join(probe, F.broadcast(expanded), number_col)
+    else:
+        joined = _split_hot_prefixes(probe, expanded, number_col, max_broadcast_rows, hot_share)
     if key is not None and has_overlaps(ranges, start, end):
         best = F.max_by(F.struct(*[F.col(f"_r_{f}").alias(f) for f in fields]), F.col("_lo"))
         others = [c for c in events.columns if c != key]

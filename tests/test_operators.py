@@ -226,3 +226,16 @@ def test_overlap_check_spans_prefixes(spark):
     assert not joins.has_overlaps(wide)
     inside = wide.unionByName(spark.createDataFrame([(5 << 16, (5 << 16) + 10, "CC", None)], schemas.IP_RANGE))
     assert joins.has_overlaps(inside)
+
+
+def test_locate_without_broadcast_splits_hot_prefix_and_invalid_addresses(spark):
+    ranges = spark.createDataFrame(
+        [(167772160, 167772415, "IT", "Roma"), (167772416, 167772671, "FR", None), (3232235520, 3232235775, "DE", "Berlin")], schemas.IP_RANGE
+    )
+    hot = [(i, 167772160 + (i % 600)) for i in range(3000)]
+    rest = [(10000 + i, 3232235520 + i) for i in range(50)] + [(20000 + i, None) for i in range(500)] + [(30000, 1)]
+    events = spark.createDataFrame(hot + rest, "event_id BIGINT, n BIGINT")
+    forced = {r.event_id: r.country for r in joins.locate(events, "n", ranges, key="event_id", max_broadcast_rows=2).collect()}
+    plain = {r.event_id: r.country for r in joins.locate(events, "n", ranges, key="event_id").collect()}
+    assert forced == plain and len(forced) == 3551
+    assert forced[0] == "IT" and forced[300] == "FR" and forced[599] is None and forced[10000] == "DE" and forced[20000] is None
