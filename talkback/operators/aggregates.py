@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from talkback.functions.shares import sentiment_percentages
 from talkback.functions.text import words
-from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, skew_safe_join
+from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, skew_safe_join
 from talkback.session import materialize
 
 COUNT_COLUMNS = ("positive_comments", "negative_comments")
@@ -102,7 +102,12 @@ def _rank_window():
 
 
 def distinct_texts_per_video(
-    messages: DataFrame, key: str = "videoId", text: str = "comment", rsd: float = 0.01, exact_below: int = 1000
+    messages: DataFrame,
+    key: str = "videoId",
+    text: str = "comment",
+    rsd: float = 0.01,
+    exact_below: int = 1000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per video: exact message count and an estimate of distinct texts.
 
@@ -111,13 +116,23 @@ def distinct_texts_per_video(
     estimate is under ``exact_below`` are recounted exactly from distinct
     (video, text) pairs, so small counts are exact; the estimate never
     exceeds the message count.  The per-video table is written to the
-    shared folder, since both passes read it.
+    shared folder, since both passes read it.  The recount keeps only the
+    small videos' rows through a broadcast filter before any shuffle; when
+    the set of small videos is too large to broadcast, every video is
+    counted exactly instead (a two-phase distinct count, equally safe
+    against a hot video).
     """
     rows = messages.where(F.col(key).isNotNull())
     est = rows.groupBy(key).agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct(text, rsd).alias("_est"))
     est = materialize(est)
     small = est.where(F.col("_est") < exact_below).select(key)
-    pairs = rows.where(F.col(text).isNotNull()).select(key, text).join(broadcast_if_small(small), key, "left_semi")
+    texts = rows.where(F.col(text).isNotNull()).select(key, text)
+    if not fits_broadcast(small, max_broadcast_rows):
+        exact = texts.groupBy(key).agg(F.count_distinct(text).alias("_exact"))
+        out = est.join(exact, key, "left")
+        value = F.coalesce(F.col("_exact"), F.lit(0))
+        return out.select(key, "messages", F.least(value, F.col("messages")).cast("bigint").alias("distinct_comments"))
+    pairs = texts.join(F.broadcast(small), key, "left_semi")
     exact = pairs.groupBy(key).agg(F.count_distinct(text).alias("_exact"))
     out = est.join(exact, key, "left")
     value = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))

@@ -239,3 +239,11 @@ def test_locate_without_broadcast_splits_hot_prefix_and_invalid_addresses(spark)
     plain = {r.event_id: r.country for r in joins.locate(events, "n", ranges, key="event_id").collect()}
     assert forced == plain and len(forced) == 3551
     assert forced[0] == "IT" and forced[300] == "FR" and forced[599] is None and forced[10000] == "DE" and forced[20000] is None
+
+
+def test_distinct_recount_without_broadcast_is_exact(spark):
+    rows = [("hot", f"t{i % 50}") for i in range(3000)] + [(f"v{i}", f"x{i % 3}") for i in range(40)] + [("v0", None)]
+    df = spark.createDataFrame(rows, "videoId STRING, comment STRING")
+    forced = {r.videoId: (r.messages, r.distinct_comments) for r in aggregates.distinct_texts_per_video(df, max_broadcast_rows=1).collect()}
+    default = {r.videoId: (r.messages, r.distinct_comments) for r in aggregates.distinct_texts_per_video(df).collect()}
+    assert forced == default and forced["hot"] == (3000, 50) and forced["v0"] == (2, 1)
