@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 #: Version of the layout of job folders; a new layout starts in fresh folders.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def state_root(spark: SparkSession) -> str:
@@ -116,7 +116,7 @@ def materialize(df):
     This computes ``df`` exactly once (an RDD checkpoint would compute it
     twice unless cached), cuts lineage so a lost executor recomputes nothing
     upstream, and gives later stages a columnar, prunable table with real
-    size statistics.  The tables live under ``talkback/v1/materialized`` in the
+    size statistics.  The tables live under ``talkback/v2/materialized`` in the
     shared folder, where a retention policy may clear old ones.
     """
     import uuid
