@@ -35,6 +35,9 @@ from talkback.sinks.tables import ensure_result_table, write_partition
 from talkback.sinks.topic import write_topic
 from talkback.sinks.versioned import latest_version, publish_version
 
+#: Rows per result file written for one micro-batch (fewer, larger files for small batches).
+ROWS_PER_FILE = 1_000_000
+
 #: Time format of published events: ISO-8601 UTC with milliseconds.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
@@ -148,7 +151,8 @@ def score_batch(batch: DataFrame, model: PipelineModel, batch_id: int, results:
                 "partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction",
                 "positive_comments", "negative_comments", "positive_percentage", "negative_percentage",
             )
-            write_partition(out, results, "batch_id", int(batch_id))
+            n = counts.agg(F.sum(F.col("positive_comments") + F.col("negative_comments")).alias("n")).first()["n"] or 0
+            write_partition(out.coalesce(max(1, -(-n // ROWS_PER_FILE))), results, "batch_id", int(batch_id))
         finally:
             counts.unpersist()
             scored.unpersist()
