@@ -34,6 +34,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     registry = jobs()
     parser = argparse.ArgumentParser(prog="talkback", description="Run one comment-sentiment job over a folder of tables.")
     parser.add_argument("job", choices=sorted(registry))

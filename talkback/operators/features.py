@@ -47,14 +47,17 @@ def stop_words(language: str = STOP_LANGUAGE) -> list[str]:
 
 
 def tokenizer(text: str = "comment", out: str = "words") -> Tokenizer:
+    """The model's tokenizer stage: lower-case, split at each whitespace character."""
     return Tokenizer(inputCol=text, outputCol=out)
 
 
 def stop_word_remover(words: str = "words", out: str = "filtered_words", stop: list[str] | None = None) -> StopWordsRemover:
+    """The model's stop-word stage (Italian list by default, case ignored)."""
     return StopWordsRemover(inputCol=words, outputCol=out, stopWords=stop if stop is not None else stop_words())
 
 
 def hashing_tf(words: str = "filtered_words", out: str = "tf", num_features: int = NUM_FEATURES) -> HashingTF:
+    """The model's hashing stage: raw token counts in ``num_features`` buckets."""
     return HashingTF(numFeatures=num_features, inputCol=words, outputCol=out)
 
 

@@ -107,6 +107,7 @@ def training_fingerprint(posts: DataFrame, label: str = LABEL, text: str = TEXT,
 
 
 def model_path(spark: SparkSession, fingerprint: str) -> str:
+    """Folder of the saved model for one training fingerprint."""
     return f"{state_root(spark)}/models/sentiment-{fingerprint}"
 
 
