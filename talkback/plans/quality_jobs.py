@@ -100,3 +100,57 @@ LATE_COMMENT_MESSAGES_SQL = f"""WITH {DECODED_COMMENTS_CTE}
 SELECT "partition", "offset", videoId, created_at, "timestamp",
     (epoch_us("timestamp") - epoch_us(created_at)) / 1000000.0 AS lag_seconds
 FROM decoded WHERE created_at IS NOT NULL AND (epoch_us("timestamp") - epoch_us(created_at)) / 1000000.0 > 3600.0"""
+
+
+def chart_churn_by_region(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Per region and pair of consecutive crawls, the videos that entered and left the top ``n``.
+
+    Each crawl of a region is represented by its latest non-empty chart
+    (greatest ``fetched_at``, then ``response_id``); crawls are ordered by
+    that chart's time.  ``entered`` rows carry the video's position in the
+    newer chart, ``left`` rows its position in the older one.  The ordering
+    window holds one row per crawl of a region, never chart items.
+    """
+    from pyspark.sql import Window
+
+    from talkback.operators.harvest import flatten_chart
+    from talkback.plans.inputs import charts
+
+    usable = charts(spark, folder).where(F.col("region").isNotNull() & (F.size("items") > 0))
+    chosen = usable.groupBy("region", "crawl_id").agg(F.max(F.struct("fetched_at", "response_id")).alias("_m"))
+    order = Window.partitionBy("region").orderBy(F.col("_m.fetched_at"), F.col("_m.response_id"))
+    crawls = chosen.select("region", "crawl_id", F.col("_m.response_id").alias("response_id"), F.lag("crawl_id").over(order).alias("previous_crawl_id"))
+    picked = usable.join(crawls.select("response_id"), "response_id", "left_semi")
+    items = flatten_chart(picked, n).where(F.col("videoId").isNotNull()).groupBy("region", "crawl_id", "videoId").agg(F.min("position").alias("position"))
+    pairs = crawls.where(F.col("previous_crawl_id").isNotNull()).select("region", "crawl_id", "previous_crawl_id")
+    cur = items.join(pairs, ["region", "crawl_id"])
+    prev = items.withColumnRenamed("crawl_id", "previous_crawl_id").join(pairs, ["region", "previous_crawl_id"])
+    keys = ["region", "crawl_id", "previous_crawl_id", "videoId"]
+    entered = cur.join(prev.select(*keys), keys, "left_anti").withColumn("change", F.lit("entered"))
+    left = prev.join(cur.select(*keys), keys, "left_anti").withColumn("change", F.lit("left"))
+    cols = ["region", "crawl_id", "previous_crawl_id", "videoId", "change", "position"]
+    return entered.select(*cols).unionByName(left.select(*cols))
+
+
+CHART_CHURN_BY_REGION_SQL = """WITH usable AS (
+    SELECT * FROM chart_responses WHERE region IS NOT NULL AND len(items) > 0),
+chosen AS (
+    SELECT region, crawl_id, arg_max(response_id, (fetched_at, response_id)) AS response_id, max((fetched_at, response_id)) AS m
+    FROM usable GROUP BY region, crawl_id),
+crawls AS (
+    SELECT region, crawl_id, response_id, lag(crawl_id) OVER (PARTITION BY region ORDER BY m) AS previous_crawl_id FROM chosen),
+items AS (
+    SELECT c.region, c.crawl_id, u.item.id AS videoId, MIN(u.position) AS position
+    FROM crawls c JOIN (
+        SELECT response_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS position, unnest(items) AS item FROM usable
+    ) u ON u.response_id = c.response_id
+    WHERE u.position < 10 AND u.item.id IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT region, crawl_id, previous_crawl_id FROM crawls WHERE previous_crawl_id IS NOT NULL),
+cur AS (SELECT i.region, i.crawl_id, p.previous_crawl_id, i.videoId, i.position FROM items i JOIN pairs p USING (region, crawl_id)),
+prev AS (SELECT p.region, p.crawl_id, p.previous_crawl_id, i.videoId, i.position FROM items i JOIN pairs p
+         ON i.region = p.region AND i.crawl_id = p.previous_crawl_id)
+SELECT region, crawl_id, previous_crawl_id, videoId, 'entered' AS change, position FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM prev WHERE prev.region = cur.region AND prev.crawl_id = cur.crawl_id AND prev.videoId = cur.videoId)
+UNION ALL
+SELECT region, crawl_id, previous_crawl_id, videoId, 'left' AS change, position FROM prev
+WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.region = prev.region AND cur.crawl_id = prev.crawl_id AND cur.videoId = prev.videoId)"""

@@ -56,3 +56,8 @@ def test_distinct_estimate_within_bound_of_exact_count(spark, scale):
             assert est == distinct
         else:
             assert abs(est - distinct) <= 0.05 * distinct
+
+
+def test_chart_churn_matches_sql_across_crawls(spark):
+    folder = sf_dir("sf0.1")
+    assert_same_rows(quality_jobs.chart_churn_by_region(spark, folder), duck(folder), quality_jobs.CHART_CHURN_BY_REGION_SQL)
