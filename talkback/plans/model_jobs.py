@@ -146,7 +146,8 @@ def recent_video_sentiment(spark: SparkSession, folder: str, now=None, minutes:
     return aggregates.video_shares(scored).select("videoId", *SHARE_COLUMNS)
 
 
-def _scored_harvest(spark: SparkSession, folder: str, regions: Iterable[str] | None) -> DataFrame:
+def scored_harvest(spark: SparkSession, folder: str, regions: Iterable[str] | None) -> DataFrame:
+    """Harvested comment records with text and video, scored and written once to the shared folder."""
     records = harvest.harvest_comments(charts(spark, folder), threads(spark, folder), regions)
     rows = with_text(records).where(F.col("videoId").isNotNull())
     return materialize(sentiment.score(sentiment_model(spark, folder), rows))
@@ -154,7 +155,7 @@ def _scored_harvest(spark: SparkSession, folder: str, regions: Iterable[str] | N
 
 def score_harvested_comments(spark: SparkSession, folder: str, regions: Iterable[str] = ("IT",)) -> DataFrame:
     """Score harvested comment records and attach per-crawl, per-video counts and shares."""
-    joined = aggregates.attach_video_counts(_scored_harvest(spark, folder, regions), keys=("crawl_id", "videoId"))
+    joined = aggregates.attach_video_counts(scored_harvest(spark, folder, regions), keys=("crawl_id", "videoId"))
     return joined.select(
         "chart_response_id", "position", "thread_response_id", "thread_position", "crawl_id", "videoId", "videoTitle", "comment",
         "prediction", *SHARE_COLUMNS,
@@ -163,5 +164,5 @@ def score_harvested_comments(spark: SparkSession, folder: str, regions: Iterable
 
 def video_sentiment_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Per region and video: harvested comment sentiment across all crawls."""
-    shares = aggregates.video_shares(_scored_harvest(spark, folder, None), keys=("region", "videoId"))
+    shares = aggregates.video_shares(scored_harvest(spark, folder, None), keys=("region", "videoId"))
     return shares.select("region", "videoId", *SHARE_COLUMNS)

@@ -154,3 +154,33 @@ WHERE NOT EXISTS (SELECT 1 FROM prev WHERE prev.region = cur.region AND prev.cra
 UNION ALL
 SELECT region, crawl_id, previous_crawl_id, videoId, 'left' AS change, position FROM prev
 WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.region = prev.region AND cur.crawl_id = prev.crawl_id AND cur.videoId = prev.videoId)"""
+
+
+def video_sentiment_by_crawl_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video and crawl of its harvested comments: positive share and its change since the video's previous crawl.
+
+    Harvested comments of every region are scored with the saved model and
+    counted per crawl and video; crawls are ordered by their first fetch
+    time.  The ordering window holds one row per crawl of a video.
+    """
+    from pyspark.sql import Window
+
+    from talkback.plans.inputs import threads
+    from talkback.plans.model_jobs import scored_harvest
+
+    scored = scored_harvest(spark, folder, None)
+    shares = sentiment_percentages(video_counts(scored, keys=("crawl_id", "videoId")))
+    crawl_time = threads(spark, folder).groupBy("crawl_id").agg(F.min("fetched_at").alias("crawl_started_at"))
+    timed = shares.join(crawl_time, "crawl_id", "left")
+    order = Window.partitionBy("videoId").orderBy("crawl_started_at", "crawl_id")
+    previous = F.lag("positive_percentage").over(order)
+    return timed.select(
+        "videoId",
+        "crawl_id",
+        "crawl_started_at",
+        "positive_comments",
+        "negative_comments",
+        "positive_percentage",
+        F.lag("crawl_id").over(order).alias("previous_crawl_id"),
+        (F.col("positive_percentage") - previous).alias("positive_percentage_change"),
+    )

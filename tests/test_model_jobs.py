@@ -98,3 +98,23 @@ def test_dashboard_total_is_sum_of_videos(spark):
     assert total.comments == sum(r.comments for r in videos) == sum(r.comments for r in minutes)
     assert total.positive_comments == sum(r.positive_comments for r in videos)
     assert len([r for r in panels if r.panel == "term"]) <= 20
+
+
+def test_crawl_trend_changes_follow_previous_crawl(spark):
+    from talkback.plans.quality_jobs import video_sentiment_by_crawl_trend
+
+    rows = video_sentiment_by_crawl_trend(spark, FOLDER).collect()
+    by_key = {(r.videoId, r.crawl_id): r for r in rows}
+    for r in rows:
+        if r.previous_crawl_id is None:
+            assert r.positive_percentage_change is None
+        else:
+            prev = by_key[(r.videoId, r.previous_crawl_id)]
+            assert r.positive_percentage_change == pytest.approx(r.positive_percentage - prev.positive_percentage)
+    totals = Counter()
+    for r in rows:
+        totals[r.videoId] += r.positive_comments + r.negative_comments
+    by_region = Counter()
+    for r in model_jobs.video_sentiment_by_region(spark, FOLDER).collect():
+        by_region[r.videoId] += r.positive_comments + r.negative_comments
+    assert totals == by_region
