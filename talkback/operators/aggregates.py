@@ -18,7 +18,6 @@ from talkback.functions.text import words
 from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, skew_safe_join
 from talkback.session import materialize
 
-COUNT_COLUMNS = ("positive_comments", "negative_comments")
 
 
 def video_counts(scored: DataFrame, keys: Sequence[str] = ("videoId",), prediction: str = "prediction") -> DataFrame:
