@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkback.functions.shares import sentiment_percentages
@@ -95,8 +95,6 @@ def top_terms(df: DataFrame, text: str = "comment", k: int = 100) -> DataFrame:
 
 
 def _rank_window():
-    from pyspark.sql import Window
-
     return Window.orderBy(F.desc("comments"), F.asc("term"))
 
 
@@ -140,8 +138,6 @@ def distinct_texts_per_video(
 
 def top_videos_by_messages(messages: DataFrame, key: str = "videoId", text: str = "comment", k: int = 10) -> DataFrame:
     """The ``k`` videos with most messages, with exact distinct texts and 1-based rank."""
-    from pyspark.sql import Window
-
     counts = messages.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct(text).alias("distinct_comments")
     )

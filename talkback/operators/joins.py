@@ -9,10 +9,11 @@ aggregate).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talkback.functions.network import ipv4_number
 from talkback.session import materialize
 
 #: Largest row count that is broadcast.
@@ -62,8 +63,6 @@ def has_overlaps(ranges: DataFrame, start: str = "ip_start", end: str = "ip_end"
     one prefix's ranges, so no pairs are generated and no task sees more
     than one prefix.
     """
-    from pyspark.sql import Window
-
     spread = ranges_by_prefix(ranges.select(F.col(start).alias("_s"), F.col(end).alias("_e")), "_s", "_e", bits)
     before = Window.partitionBy("_prefix").orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
     clash = spread.withColumn("_prev_end", F.max("_e").over(before)).where(F.col("_s") <= F.col("_prev_end"))
@@ -148,8 +147,6 @@ def enrich_ip_location(
 
     Invalid, missing or uncovered addresses get nulls.
     """
-    from talkback.functions.network import ipv4_number
-
     numbered = events.withColumn("_ip_number", ipv4_number(ip_col))
     located = locate(numbered, "_ip_number", ranges, fields, key=key)
     return located.drop("_ip_number")

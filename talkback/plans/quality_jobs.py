@@ -7,15 +7,16 @@ per-hour view of sentiment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talkback.functions.decode import utf8_text
 from talkback.functions.shares import sentiment_percentages
 from talkback.operators.aggregates import video_counts
+from talkback.operators.harvest import flatten_chart
 from talkback.operators.requests import keep_post_requests
-from talkback.plans.inputs import decoded_comments, requests, table
-from talkback.plans.model_jobs import scored_topic
+from talkback.plans.inputs import charts, decoded_comments, requests, table, threads
+from talkback.plans.model_jobs import scored_harvest, scored_topic
 from talkback.plans.topic_jobs import DECODED_COMMENTS_CTE
 from talkback.schemas import TOPIC_ROW
 
@@ -111,11 +112,6 @@ def chart_churn_by_region(spark: SparkSession, folder: str, n: int = 10) -> Data
     newer chart, ``left`` rows its position in the older one.  The ordering
     window holds one row per crawl of a region, never chart items.
     """
-    from pyspark.sql import Window
-
-    from talkback.operators.harvest import flatten_chart
-    from talkback.plans.inputs import charts
-
     usable = charts(spark, folder).where(F.col("region").isNotNull() & (F.size("items") > 0))
     chosen = usable.groupBy("region", "crawl_id").agg(F.max(F.struct("fetched_at", "response_id")).alias("_m"))
     order = Window.partitionBy("region").orderBy(F.col("_m.fetched_at"), F.col("_m.response_id"))
@@ -163,11 +159,6 @@ def video_sentiment_by_crawl_trend(spark: SparkSession, folder: str) -> DataFram
     counted per crawl and video; crawls are ordered by their first fetch
     time.  The ordering window holds one row per crawl of a video.
     """
-    from pyspark.sql import Window
-
-    from talkback.plans.inputs import threads
-    from talkback.plans.model_jobs import scored_harvest
-
     scored = scored_harvest(spark, folder, None)
     shares = sentiment_percentages(video_counts(scored, keys=("crawl_id", "videoId")))
     crawl_time = threads(spark, folder).groupBy("crawl_id").agg(F.min("fetched_at").alias("crawl_started_at"))

@@ -12,7 +12,9 @@ from talkback.functions.text import words
 from talkback.operators import features
 from tests.test_features_bruteforce import java_split
 
-ALPHABET = st.sampled_from(list("ab CiÈé\t\n\r\x0b\x0c  ,.!?0123456789🔥́ΣςİßÆ"))
+# Capital sigma is left out: Java and Python place the final form (ς) by different
+# rules, and the jobs follow Java's, as Spark's lower-casing does.
+ALPHABET = st.sampled_from(list("ab CiÈé\t\n\r\x0b\x0c  ,.!?0123456789🔥́ςİßÆ"))
 TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=25)
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -57,3 +59,8 @@ def test_decoding_round_trips_json(spark, records):
     df = spark.createDataFrame(rows, "partition INT, offset BIGINT, value BINARY")
     got = {r.offset: (r.videoId, r.comment, r.videoTitle) for r in decode_comments(df).collect()}
     assert got == {i: (r["videoId"], r["comment"], r["videoTitle"]) for i, r in enumerate(records)}
+
+
+def test_final_sigma_follows_spark_lower_casing(spark):
+    df = spark.createDataFrame([(0, "ΟΔΟΣ ΣΟΦΟΣ")], "k INT, comment STRING")
+    assert features.tokenize(df).first().words == ["οδος", "σοφος"]
