@@ -5,6 +5,8 @@ Runs at sf0.01 and on the odd tables (nulls, repeated rows, repeated keys).
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from talkback.plans import geo_jobs, harvest_jobs, ingest_jobs, model_jobs, quality_jobs, stream_jobs, topic_jobs
@@ -40,6 +42,8 @@ def test_every_sql_has_a_job():
 @pytest.mark.parametrize("name,fn,sql", JOBS, ids=[j[0] for j in JOBS])
 def test_job_matches_sql(spark, scale, name, fn, sql):
     folder = sf_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
     assert_same_rows(fn(spark, folder), duck(folder), sql)
 
 
