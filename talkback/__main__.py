@@ -28,7 +28,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             if callable(fn) and getattr(fn, "__module__", None) == mod.__name__ and not name.startswith("_"):
                 code = getattr(fn, "__code__", None)
                 returns = getattr(fn, "__annotations__", {}).get("return")
-                if code is not None and code.co_argcount >= 2 and code.co_varnames[0] == "spark" and returns == "DataFrame":
+                required = code.co_argcount - len(fn.__defaults__ or ()) if code is not None else 0
+                if code is not None and required == 2 and code.co_varnames[0] == "spark" and returns == "DataFrame":
                     found[name.removesuffix("_job")] = fn
     return found
 
