@@ -2,10 +2,13 @@
 
 Targets are ``kafka://host:port`` (Spark's Kafka sink, one message per row,
 no key) or a folder.  A folder topic stores rows in the Kafka source's
-layout, one sub-folder per micro-batch; rewriting a batch replaces its
-folder, so retries do not duplicate messages.  Offsets in a folder topic are
-``batch_id * 2^33 + row index`` within a writer partition, which keeps
-``(partition, offset)`` unique and increasing with the batch.
+layout, one sub-folder per topic and micro-batch, so several topics can
+share a folder and readers of one topic skip the others' folders;
+rewriting a batch replaces its folder, so retries do not duplicate
+messages.  Offsets are ``batch_id * 2^33 + row index`` within a writer
+partition, which keeps ``(partition, offset)`` unique and increasing for
+the single stream that produces a topic into a folder (several producers
+of one topic need Kafka).
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from talkback.sinks.tables import write_partition
 from talkback.sources.topic import KAFKA
 
 ROW_BITS = 33
@@ -45,7 +47,13 @@ def write_topic_batch(df: DataFrame, target: str, topic: str, batch_id: int) ->
             .save()
         )
         return
-    write_partition(topic_rows(df, topic, batch_id), target, "batch", int(batch_id))
+    rows = topic_rows(df, topic, batch_id).withColumn("batch", F.lit(int(batch_id)))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("topic", "batch")
+        .parquet(target)
+    )
 
 
 def write_topic(

@@ -228,3 +228,18 @@ def test_bulk_upsert_sends_one_action_per_document(spark, scratch_dir):
     actions = [json.loads(x) for x in lines[0::2]]
     assert sorted(a["index"]["_id"] for a in actions) == sorted(f"comments-0-{i}" for i in range(25))
     assert {a["index"]["_index"] for a in actions} == {"videos"}
+
+
+def test_two_topics_share_a_folder(spark, scratch_dir):
+    lines = [("/var/log/a.log", i, f"line {i}") for i in range(1, 6)]
+    src = os.path.join(scratch_dir, "lines")
+    spark.createDataFrame(lines, schemas.ACCESS_LOG_LINE).coalesce(1).write.parquet(src)
+    topic = os.path.join(scratch_dir, "topic")
+    stream = spark.readStream.schema(schemas.ACCESS_LOG_LINE).parquet(src)
+    run_until_done(jobs.run_log_shipping(stream, topic, os.path.join(scratch_dir, "ck1"), available_now=True))
+    stream = spark.readStream.schema(schemas.ACCESS_LOG_LINE).parquet(src)
+    run_until_done(jobs.run_connect_source(stream, topic, os.path.join(scratch_dir, "ck2"), available_now=True))
+    assert replay_topic(spark, topic, "access_log").count() == 5
+    assert replay_topic(spark, topic, "connect-test").count() == 5
+    shipped = json.loads(replay_topic(spark, topic, "access_log").orderBy("offset").first().value.decode("utf-8"))
+    assert shipped == {"message": "line 1", "type": "nginx", "path": "/var/log/a.log"}
