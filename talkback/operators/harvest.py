@@ -14,7 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits_broadcast, skew_safe_join
+from talkback.session import materialize
 
 #: Substring of the error message that means the video has comments turned off.
 DISABLED_COMMENTS = "disabled comments"
@@ -113,19 +114,24 @@ def attach_video_title(threads: DataFrame, items: DataFrame, max_broadcast_rows:
     Inner equi-join on ``crawl_id``, ``region`` and ``videoId``: comments
     without a chart item vanish, and a fetch matched by two chart items
     yields its comments twice.  Chart items are few next to comments, so they
-    are broadcast after a size check.
+    are broadcast after a size check.  Beyond the bound, comments are counted
+    per key and the join splits out keys holding many comments (see
+    :func:`talkback.operators.joins.skew_safe_join`).
     """
+    keys = ["crawl_id", "region", "videoId"]
     chart = items.select(
         F.col("response_id").alias("chart_response_id"),
         F.col("position").alias("chart_position"),
-        F.col("crawl_id").alias("_c"),
-        F.col("region").alias("_r"),
-        F.col("videoId").alias("_v"),
+        *keys,
         "videoTitle",
-    ).where(F.col("_c").isNotNull() & F.col("_r").isNotNull() & F.col("_v").isNotNull())
-    chart = broadcast_if_small(chart, max_broadcast_rows)
-    cond = (F.col("crawl_id") == F.col("_c")) & (F.col("region") == F.col("_r")) & (F.col("videoId") == F.col("_v"))
-    joined = threads.join(chart, cond, "inner")
+    ).where(F.col("crawl_id").isNotNull() & F.col("region").isNotNull() & F.col("videoId").isNotNull())
+    comments = threads.where(F.col("crawl_id").isNotNull() & F.col("region").isNotNull() & F.col("videoId").isNotNull())
+    if fits_broadcast(chart, max_broadcast_rows):
+        joined = comments.join(F.broadcast(chart), keys, "inner")
+    else:
+        weights = materialize(comments.groupBy(*keys).agg(F.count(F.lit(1)).alias("_comments")))
+        weighted = chart.join(weights, keys, "inner")
+        joined = skew_safe_join(comments, weighted, keys, F.col("_comments"), max_broadcast_rows)
     return joined.select(
         F.col("response_id").alias("thread_response_id"),
         F.col("position").alias("thread_position"),

@@ -247,3 +247,20 @@ def test_distinct_recount_without_broadcast_is_exact(spark):
     forced = {r.videoId: (r.messages, r.distinct_comments) for r in aggregates.distinct_texts_per_video(df, max_broadcast_rows=1).collect()}
     default = {r.videoId: (r.messages, r.distinct_comments) for r in aggregates.distinct_texts_per_video(df).collect()}
     assert forced == default and forced["hot"] == (3000, 50) and forced["v0"] == (2, 1)
+
+
+def test_attach_video_title_without_broadcast_matches(spark):
+    charts = _chart(spark, [(1, 1, "IT", ["a", "b"], None), (2, 1, "FR", ["a"], None), (3, 2, "IT", ["a", "a"], None)])
+    threads = _threads(
+        spark,
+        [(10, 1, "IT", "a", [f"t{i}" for i in range(300)], None), (11, 1, "FR", "a", ["x"], None), (12, 2, "IT", "a", ["y", "z"], None),
+         (13, 1, "IT", "c", ["orphan"], None)],
+    )
+    flat_threads, flat_items = harvest.flatten_threads(threads), harvest.flatten_chart(charts)
+
+    def key(r):
+        return (r.thread_response_id, r.thread_position, r.chart_response_id, r.chart_position, r.videoTitle)
+
+    forced = sorted(map(key, harvest.attach_video_title(flat_threads, flat_items, max_broadcast_rows=1).collect()))
+    default = sorted(map(key, harvest.attach_video_title(flat_threads, flat_items).collect()))
+    assert forced == default and len(forced) == 300 + 1 + 4
