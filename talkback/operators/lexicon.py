@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkback.functions.text import words
-from talkback.operators.joins import broadcast_if_small
+from talkback.operators.joins import fits_broadcast
 
 #: Largest lexicon that is inlined into the plan as a literal map.
 MAX_INLINE_TERMS = 1_000
+#: Tasks over which one word of a lexicon too large to broadcast is spread.
+SALTS = 32
 
 
 def sentiment_label(score: Column) -> Column:
@@ -54,8 +56,17 @@ def lexicon_scores(
         return df.withColumn("score", score.cast("double")).withColumn("sentiment", sentiment_label(F.col("score")))
     if not keys:
         raise ValueError("a lexicon this large needs a unique row key to regroup scores")
-    exploded = df.select(*keys, F.explode(words(text)).alias("_w"))
-    matched = exploded.join(broadcast_if_small(weights.withColumnRenamed("term", "_w")), "_w", "inner")
-    sums = matched.groupBy(*keys).agg(F.sum("weight").alias("score"))
+    # Occurrences of one word in one row are counted first, so a repeated word travels once per row.
+    counted = df.select(*keys, F.explode(words(text)).alias("_w")).groupBy(*keys, "_w").agg(F.count(F.lit(1)).alias("_n"))
+    terms = weights.withColumnRenamed("term", "_w")
+    if fits_broadcast(terms):
+        matched = counted.join(F.broadcast(terms), "_w", "inner")
+    else:
+        # A common word would send all its rows to one task; a salt taken from the row key spreads
+        # each word over SALTS tasks, and every lexicon row is repeated once per salt.
+        salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(SALTS))
+        salted_terms = terms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        matched = counted.withColumn("_salt", salt).join(salted_terms, ["_w", "_salt"], "inner")
+    sums = matched.groupBy(*keys).agg(F.sum(F.col("weight") * F.col("_n")).alias("score"))
     scored = df.join(sums, list(keys), "left").withColumn("score", F.coalesce(F.col("score"), F.lit(0.0)).cast("double"))
     return scored.withColumn("sentiment", sentiment_label(F.col("score")))

@@ -264,3 +264,16 @@ def test_attach_video_title_without_broadcast_matches(spark):
     forced = sorted(map(key, harvest.attach_video_title(flat_threads, flat_items, max_broadcast_rows=1).collect()))
     default = sorted(map(key, harvest.attach_video_title(flat_threads, flat_items).collect()))
     assert forced == default and len(forced) == 300 + 1 + 4
+
+
+def test_large_lexicon_paths_agree(spark, monkeypatch):
+    from talkback.operators import lexicon as lexicon_module
+
+    lex = spark.createDataFrame([("bello", 2.0), ("brutto", -3.0), ("non", -0.5)], schemas.LEXICON)
+    rows = [(i, "non " * (i % 4) + ("bello" if i % 3 else "brutto")) for i in range(200)] + [(999, None)]
+    df = spark.createDataFrame(rows, "k INT, comment STRING")
+    inline = {r.k: r.score for r in lexicon_scores(df, lex, keys=["k"]).collect()}
+    joined = {r.k: r.score for r in lexicon_scores(df, lex, keys=["k"], max_inline_terms=1).collect()}
+    monkeypatch.setattr(lexicon_module, "fits_broadcast", lambda *a, **k: False)
+    salted = {r.k: r.score for r in lexicon_scores(df, lex, keys=["k"], max_inline_terms=1).collect()}
+    assert inline == joined == salted
