@@ -60,8 +60,8 @@ def has_overlaps(ranges: DataFrame, start: str = "ip_start", end: str = "ip_end"
     Ranges are spread over the address prefixes they cover; within each
     prefix, sorted by start, a range overlaps an earlier one exactly when
     its start is at most the largest end seen before it.  Each window holds
-    one prefix's ranges, so no pairs are generated and no task sees more
-    than one prefix.
+    one prefix's ranges (at most 65,536 when disjoint) and no pairs of
+    ranges are generated.
     """
     spread = ranges_by_prefix(ranges.select(F.col(start).alias("_s"), F.col(end).alias("_e")), "_s", "_e", bits)
     before = Window.partitionBy("_prefix").orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
