@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 
 from talkback.llm.components import connected_components
 from talkback.llm.groups import sorted_groups
+from talkback.llm.sketch import Counters, summed_counters
 from talkback.llm.words import hashed_words, mix, shingles
 from talkback.session import materialize, table_path
 
-#: Counters of the frequency sketch: 4 bytes each in every task, 1 byte each when broadcast.
-SKETCH_SIZE = 1 << 18
+#: Counters of the frequency sketch: 4 bytes each from every task, 1 byte each when broadcast.
+SKETCH_SIZE = 1 << 20
 #: Most documents of one key that are compared with each other in one group.
 TILE = 1024
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint16)
@@ -63,40 +64,29 @@ def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _summaries(docs: DataFrame, n: int) -> DataFrame:
-    """Per document its set's size and 128-bit digest; per task (doc_id null) its sketch counters."""
+    """Per document its set's size and 128-bit digest; per task (block not null) its sketch counters."""
 
     def run(batches):
-        counts = np.zeros(SKETCH_SIZE, np.int64)
-        waiting: list[np.ndarray] = []
-        held = 0
-        names = ["kind", "doc_id", "size", "d1", "d2"]
+        counters = Counters(SKETCH_SIZE)
         for batch in batches:
             size, d1, d2 = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
             for row, grams in _sets(batch, n):
                 size[row] = len(grams)
                 d1[row] = grams.sum(dtype=np.uint64).astype(np.int64)
                 d2[row] = mix(grams ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64).astype(np.int64)
-                waiting.append(grams % np.uint64(SKETCH_SIZE))
-                held += len(grams)
-            if held > 4 * SKETCH_SIZE:
-                counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=SKETCH_SIZE)
-                waiting, held = [], 0
-            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(batch.num_rows, np.int32)), batch.column(0), *map(pa.array, (size, d1, d2))], names)
-        if held:
-            counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=SKETCH_SIZE)
-        used = np.flatnonzero(counts)
-        none = pa.array(np.zeros(len(used), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(used), np.int32)), pa.array(used), pa.array(counts[used]), none, none], names)
+                counters.add(grams)
+            none = [pa.nulls(batch.num_rows, t) for t in (pa.int32(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (size, d1, d2)), *none], names)
+        for block, counts in counters.blocks():
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(4)), pa.array([block], pa.int32()), pa.array([counts], pa.binary())], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "kind int, doc_id long, size long, d1 long, d2 long")
+    names = ["doc_id", "size", "d1", "d2", "block", "counts"]
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, d1 long, d2 long, block int, counts binary")
 
 
 def _rarity(summaries: DataFrame) -> np.ndarray:
     """Class 0 (ordinary) to 15 (most frequent) of each sketch counter, by how far it exceeds the typical one."""
-    rows = summaries.where("kind = 1").groupBy("doc_id").agg(F.sum("size").alias("c")).collect()  # at most SKETCH_SIZE
-    counts = np.zeros(SKETCH_SIZE)
-    for bucket, c in rows:
-        counts[bucket] = c
+    counts = summed_counters(summaries.where("block IS NOT NULL"), SKETCH_SIZE).astype(float)
     usual = np.median(counts)
     excess = np.maximum(counts - usual - 4 * np.sqrt(usual) - 3, 1)
     return np.minimum(np.log2(excess), 15).astype(np.uint8)
@@ -241,7 +231,7 @@ def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     summaries = materialize(_summaries(docs, n))
-    own = summaries.where("kind = 0").drop("kind")
+    own = summaries.where("block IS NULL").drop("block", "counts")
     linkable = own.where("size > 0 AND doc_id IS NOT NULL")
     heads = linkable.groupBy("size", "d1", "d2").agg(F.min("doc_id").alias("head"))
     keyed = docs.join(heads.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
