@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.RandomState(20).randint(1, 2**63 - 1, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -93,7 +93,7 @@ def hashed_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
     Yields (first row, hashes of all words, first word of each text and the total).
     """
     for row, data, offsets in text_chunks(column):
-        data = _LOWER[data]
+        data = LOWER[data]
         starts, ends, first = word_spans(data, offsets)
         yield row, span_hashes(prefix_hashes(data), starts, ends), first
 
