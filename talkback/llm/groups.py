@@ -26,7 +26,7 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
             changed |= values[1:] != values[:-1]
         bounds = np.concatenate(([0], np.flatnonzero(changed) + 1))
         if len(bounds) > 1:
-            yield table, bounds
+            yield table.slice(0, int(bounds[-1])), bounds
         pending = table.slice(int(bounds[-1]))
     if pending is not None:
         yield pending, np.array([0, pending.num_rows])
