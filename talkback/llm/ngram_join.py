@@ -168,12 +168,14 @@ def _tile_pairs(contested: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent)))
     rows = rows.withColumn("band", band).withColumn("cells", F.ceil(F.col("n") / TILE).cast("int"))
     rows = rows.withColumn("cell", F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int"))
-    cells = rows.withColumn("other", F.explode(F.expr("sequence(0, cells - 1)")))
+    few = rows.where("cells = 1").select("key", F.lit(0).cast("long").alias("lower"), F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(False).alias("cross"), F.lit(False).alias("right"), "doc_id", "size", "component", "bitmap")
+    cells = rows.where("cells > 1").withColumn("other", F.explode(F.expr("sequence(0, cells - 1)")))
 
     def side(lower, i, j, cross, right) -> DataFrame:
         return cells.select("key", lower.alias("lower"), i.alias("i"), j.alias("j"), cross.alias("cross"), right.alias("right"), "doc_id", "size", "component", "bitmap")
 
-    # A document meets the cells of its own size band, each pair of cells once, and of the next one.
+    # A key of few documents is one tile.  In others a document meets the cells of
+    # its own size band, each pair of cells once, and those of the next band.
     cell, other, band = F.col("cell"), F.col("other"), F.col("band")
     own = side(band * 2, F.least(cell, other), F.greatest(cell, other), cell != other, cell > other)
     lower = side(band * 2 + 1, cell, other, F.lit(True), F.lit(False))
@@ -193,7 +195,7 @@ def _tile_pairs(contested: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     tile = ["key", "lower", "i", "j", "cross"]
-    tiles = own.union(lower).union(upper)
+    tiles = few.union(own).union(lower).union(upper)
     return tiles.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(compare, "a long, b long").distinct()
 
 
