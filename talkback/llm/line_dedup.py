@@ -52,11 +52,8 @@ def _ranked_tokens(lines: DataFrame) -> Column:
     return F.sort_array(F.transform(_tokens(), ranked))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (later, earlier) of digests whose Jaccard similarity reaches ``percent``."""
-    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("digest")).distinct()
-    sets = _lines(docs).join(wanted, "digest", "left_semi").groupBy("digest").agg(F.first("words").alias("words"))
-    sets = materialize(sets.select("digest", _tokens().alias("tokens")))
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (later, earlier) of digests whose Jaccard similarity, by ``sets``, reaches ``percent``."""
     both = pairs.join(sets.select(F.col("digest").alias("later"), F.col("tokens").alias("x")), "later").join(sets.select(F.col("digest").alias("earlier"), F.col("tokens").alias("y")), "earlier")
     both = both.withColumn("shared", F.size(F.array_intersect("x", "y")))
     return both.where(100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("later", "earlier")
@@ -65,16 +62,20 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc, lines) with the numbers, from 0, of the lines to remove from each document of ``docs`` (doc, text)."""
     lines = _lines(docs)
-    places = materialize(lines.select("doc", "line", "digest"))
     keys = lines.select("doc", "line", "digest", _ranked_tokens(lines).alias("ranked"))
     size = F.size("ranked")
     keys = keys.select("digest", F.struct("doc", "line").alias("place"), size.alias("n"), F.slice("ranked", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("keys"))
+    keys = materialize(keys)
+    places = keys.select("place", "digest")
     # Equal lines are one class, at its first place.
     classes = materialize(keys.groupBy("digest").agg(F.min("place").alias("place"), F.first("n").alias("n"), F.first("keys").alias("keys")))
 
     postings = classes.select("digest", "place", "n", F.posexplode("keys").alias("at", "key"))
     shared = postings.groupBy("key").agg(F.min("place").alias("head"), F.count("*").alias("lines")).where("lines > 1")
     met = materialize(postings.join(shared, "key"))
+    # Only lines that share a key are read again, for all their tokens.
+    firsts = met.select("digest", F.col("place.doc").alias("doc"), F.col("place.line").alias("line")).distinct()
+    sets = materialize(lines.join(firsts, ["digest", "doc", "line"], "left_semi").groupBy("digest").agg(F.first("words").alias("words")).select("digest", _tokens().alias("tokens")))
     bound = "least(x.at, y.at) + 1 + least(x.n - x.at, y.n - y.at) - 1"
     fits = F.expr(f"100 * ({bound}) >= {percent} * (x.n + y.n - ({bound})) AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND y.place < x.place")
 
@@ -82,14 +83,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     heads = met.where("place = head")
     pairs = met.alias("x").join(heads.alias("y"), "key").where(fits).select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")).distinct()
     pairs = materialize(pairs)
-    gone = materialize(_similar(pairs, docs, percent).select(F.col("later").alias("digest")).distinct())
+    gone = materialize(_similar(pairs, sets, percent).select(F.col("later").alias("digest")).distinct())
     rest = met.where("place > head").join(gone, "digest", "left_anti")
     more = rest.alias("x").join(met.alias("y"), "key").where(fits).select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")).distinct()
     more = materialize(more.join(pairs, ["later", "earlier"], "left_anti"))
-    gone = gone.union(_similar(more, docs, percent).select("later")).distinct().withColumn("near", F.lit(True))
+    gone = gone.union(_similar(more, sets, percent).select("later")).distinct().withColumn("near", F.lit(True))
 
     verdict = classes.select("digest", "place").join(gone, "digest", "left")
-    removed = places.join(verdict, "digest").where(F.col("near").isNotNull() | (F.struct("doc", "line") > F.col("place")))
+    removed = places.withColumnRenamed("place", "own").join(verdict, "digest").where("near IS NOT NULL OR own > place").select("own.*")
     return removed.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
