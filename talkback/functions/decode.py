@@ -5,19 +5,25 @@ are strings (a JSON number gives its text); ``created_at`` is an ISO-8601
 time with optional fraction and offset (none meaning UTC) or a JSON number
 of epoch seconds.  Keys are case-sensitive and unknown keys are ignored.  A
 null, empty, non-JSON or non-object value decodes to all nulls, and a bad
-time nulls only the time.  Everything runs in Spark's JSON reader.
+time nulls only the time.  Text after the object makes a value non-JSON.
+Everything runs in Spark's JSON reader; a fraction's trailing zeros are lost
+where a number gives text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talkback import schemas
 
 #: Whole-second time text of result documents, in UTC with no zone suffix.
 CREATED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
+#: Reader options that accept standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+
 PAYLOAD_FIELDS = ("created_at", "videoTitle", "comment", "videoId")
 
 
@@ -32,13 +38,28 @@ def decode_comments(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     Columns named in ``keep`` (those present) stay in front.  Extra keys in a
     payload are ignored and a malformed payload gives a row of nulls.
     """
-    data = F.from_json(F.col("value").cast("string"), schemas.COMMENT_PAYLOAD, {"timeZone": "UTC", "mode": "PERMISSIVE"})
+    # The reader stops at the end of the first object.  Read as the items of an
+    # array, a value counts only if it is one object and nothing else.
+    items = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    data = F.from_json(items, T.ArrayType(schemas.COMMENT_PAYLOAD), STRICT_JSON)
     front = [c for c in keep if c in messages.columns]
     # Exploding a one-element array evaluates the parser once per message:
     # filters on decoded fields stay above the generator instead of being
     # pushed down with the parse inlined into them.
-    parsed = messages.select(*front, F.explode(F.array(data)).alias("_data"))
-    return parsed.select(*front, *[F.col(f"_data.{f}").alias(f) for f in PAYLOAD_FIELDS])
+    parsed = messages.select(*front, F.explode(F.array(data)).alias("_items"))
+    parsed = parsed.select(*front, F.when(F.size("_items") == 1, F.get("_items", F.lit(0))).alias("_data"))
+    fields = {f: F.col(f"_data.{f}") for f in PAYLOAD_FIELDS}
+    fields["created_at"] = _payload_time(fields["created_at"])
+    return parsed.select(*front, *[c.alias(f) for f, c in fields.items()])
+
+
+def _payload_time(value: Column) -> Column:
+    """A JSON string as an ISO-8601 time, a JSON number as epoch seconds, anything else as null."""
+    kind = F.schema_of_variant(value)
+    seconds = F.try_variant_get(value, "$", "double")
+    number = F.timestamp_micros(F.round(seconds * 1_000_000).try_cast("bigint"))
+    text = parse_iso_time(F.try_variant_get(value, "$", "string"))
+    return F.when(kind == "STRING", text).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), number)
 
 
 def format_created_at(col: Column | str = "created_at") -> Column:
@@ -47,6 +68,6 @@ def format_created_at(col: Column | str = "created_at") -> Column:
 
 
 def parse_iso_time(text: Column | str) -> Column:
-    """ISO-8601 text as a timestamp (fraction and offset optional), else null."""
+    """ISO-8601 text with a full date as a timestamp (fraction and offset optional), else null."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(c)
+    return F.when(c.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_timestamp(c))

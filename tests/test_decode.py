@@ -42,7 +42,7 @@ def test_keys_are_case_sensitive_and_extra_keys_ignored(spark):
 
 def test_malformed_values_decode_to_all_nulls(spark):
     # Deliberately broken payloads, made up for the test.
-    values = ["not json", "[1, 2, 3]", "", None, '{"videoId": "a", "comment": "tronc', '"text"', "42"]
+    values = ["not json", "[1, 2, 3]", "", None, '{"videoId": "a", "comment": "tronc', '"text"', "42", "{'videoId': 'a'}", '{"videoId": "a"} and more', '{"videoId": "a"}{"videoId": "b"}', '{"videoId": "a"},{"videoId": "b"}']
     rows = decode_comments(_messages(spark, values)).collect()
     for r in rows:
         assert (r.created_at, r.videoTitle, r.comment, r.videoId) == (None, None, None, None)
@@ -59,3 +59,10 @@ def test_parse_iso_time(spark):
 def test_utf8_text_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(bytearray(b"ok \xff end"),)], "b BINARY")
     assert df.select(utf8_text(F.col("b")).alias("t")).first().t == "ok � end"
+
+
+def test_numeric_times_are_epoch_seconds_and_a_time_needs_a_date(spark):
+    values = ["1772323200", "1772323200.5", "1.7723232e9", '"12:30:00"', '"1772323200"', "[1]", "true"]
+    rows = decode_comments(_messages(spark, [f'{{"created_at": {v}}}' for v in values]), keep=("offset",)).orderBy("offset").collect()
+    midnight = dt.datetime(2026, 3, 1)
+    assert [r.created_at for r in rows] == [midnight, midnight + dt.timedelta(milliseconds=500), midnight, None, None, None, None]
