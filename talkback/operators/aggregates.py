@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from talkback.functions.shares import sentiment_percentages
 from talkback.functions.text import words
-from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, skew_safe_join
+from talkback.operators.joins import DEFAULT_BROADCAST_ROWS, skew_safe_join
 from talkback.session import materialize
 
 
@@ -98,48 +98,31 @@ def _rank_window():
     return Window.orderBy(F.desc("comments"), F.asc("term"))
 
 
-def distinct_texts_per_video(
-    messages: DataFrame,
-    key: str = "videoId",
-    text: str = "comment",
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Per video: exact message count and an estimate of distinct texts.
-
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) give the
-    estimate with one small sketch per video and task.  Videos whose
-    estimate is under ``exact_below`` are recounted exactly from distinct
-    (video, text) pairs, so small counts are exact; the estimate never
-    exceeds the message count.  The per-video table is written to the
-    shared folder, since both passes read it.  The recount keeps only the
-    small videos' rows through a broadcast filter before any shuffle; when
-    the set of small videos is too large to broadcast, every video is
-    counted exactly instead (a two-phase distinct count, equally safe
-    against a hot video).
+def _texts_by_digest(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """Distinct texts per key, told apart by a 128-bit digest; null texts do not count.
+
+    The distinct (key, digest) pairs are spread over all tasks before they
+    are counted, so no task meets all texts of a hot key.
     """
+    pairs = rows.where(F.col(text).isNotNull()).select(key, F.xxhash64(text).alias("_h1"), F.xxhash64(F.lit(1), F.reverse(text)).alias("_h2")).distinct()
+    return pairs.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_comments"))
+
+
+def distinct_texts_per_video(messages: DataFrame, key: str = "videoId", text: str = "comment") -> DataFrame:
+    """Per video: message count and number of distinct texts, counted one way at every size."""
     rows = messages.where(F.col(key).isNotNull())
-    est = rows.groupBy(key).agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct(text, rsd).alias("_est"))
-    est = materialize(est)
-    small = est.where(F.col("_est") < exact_below).select(key)
-    texts = rows.where(F.col(text).isNotNull()).select(key, text)
-    if not fits_broadcast(small, max_broadcast_rows):
-        exact = texts.groupBy(key).agg(F.count_distinct(text).alias("_exact"))
-        out = est.join(exact, key, "left")
-        value = F.coalesce(F.col("_exact"), F.lit(0))
-        return out.select(key, "messages", F.least(value, F.col("messages")).cast("bigint").alias("distinct_comments"))
-    pairs = texts.join(F.broadcast(small), key, "left_semi")
-    exact = pairs.groupBy(key).agg(F.count_distinct(text).alias("_exact"))
-    out = est.join(exact, key, "left")
-    value = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return out.select(key, "messages", F.least(value, F.col("messages")).cast("bigint").alias("distinct_comments"))
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("messages"))
+    distinct = _texts_by_digest(rows, key, text)
+    return counts.join(distinct, key, "left").select(key, "messages", F.coalesce("distinct_comments", F.lit(0)).cast("bigint").alias("distinct_comments"))
 
 
 def top_videos_by_messages(messages: DataFrame, key: str = "videoId", text: str = "comment", k: int = 10) -> DataFrame:
-    """The ``k`` videos with most messages, with exact distinct texts and 1-based rank."""
-    counts = messages.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct(text).alias("distinct_comments")
-    )
-    top = counts.orderBy(F.desc("messages"), F.asc(key)).limit(int(k))
-    return top.select(key, "messages", "distinct_comments", F.row_number().over(Window.orderBy(F.desc("messages"), F.asc(key))).cast("int").alias("rank"))
+    """The ``k`` videos with most messages, with exact distinct texts and 1-based rank.
+
+    Messages are counted first; only the chosen videos' texts are compared.
+    """
+    rows = messages.where(F.col(key).isNotNull())
+    top = rows.groupBy(key).agg(F.count(F.lit(1)).alias("messages")).orderBy(F.desc("messages"), F.asc(key)).limit(int(k))
+    distinct = _texts_by_digest(rows.join(F.broadcast(top.select(key)), key, "left_semi"), key, text)  # k rows
+    found = top.join(distinct, key, "left").withColumn("distinct_comments", F.coalesce("distinct_comments", F.lit(0)))
+    return found.select(key, "messages", "distinct_comments", F.row_number().over(Window.orderBy(F.desc("messages"), F.asc(key))).cast("int").alias("rank"))

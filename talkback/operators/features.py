@@ -24,22 +24,6 @@ MIN_DOC_FREQ = 5
 #: Language of the default stop-word list.
 STOP_LANGUAGE = "italian"
 
-_SPARSE = T.StructType(
-    [
-        T.StructField(
-            "v",
-            T.StructType(
-                [
-                    T.StructField("type", T.ByteType()),
-                    T.StructField("size", T.IntegerType()),
-                    T.StructField("indices", T.ArrayType(T.IntegerType())),
-                    T.StructField("values", T.ArrayType(T.DoubleType())),
-                ]
-            ),
-        )
-    ]
-)
-
 
 def stop_words(language: str = STOP_LANGUAGE) -> list[str]:
     """Spark's default stop-word list for ``language``."""
@@ -78,8 +62,8 @@ def filtered_tokens(df: DataFrame, text: str = "comment", stop: list[str] | None
 
 def sparse_entries(df: DataFrame, vector: str, keep: list[str], index: str = "bucket", value: str = "value") -> DataFrame:
     """One row per stored entry of a sparse ML vector column."""
-    unpacked = df.select(*keep, F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _SPARSE).alias("_s"))
-    pairs = unpacked.select(*keep, F.explode(F.arrays_zip(F.col("_s.v.indices").alias("i"), F.col("_s.v.values").alias("x"))).alias("_e"))
+    unpacked = df.select(*keep, F.unwrap_udt(vector).alias("_v"))
+    pairs = unpacked.select(*keep, F.explode(F.arrays_zip(F.col("_v.indices").alias("i"), F.col("_v.values").alias("x"))).alias("_e"))
     return pairs.select(*keep, F.col("_e.i").alias(index), F.col("_e.x").alias(value))
 
 

@@ -190,7 +190,7 @@ def harvested_comment_counts(responses: DataFrame) -> DataFrame:
     ok = F.col("items").isNotNull()
     totals = responses.groupBy("videoId").agg(
         F.count_if(ok).alias("fetches"),
-        F.coalesce(F.sum(F.when(ok, F.size("items"))), F.lit(0)).cast("bigint").alias("comments"),
+        F.coalesce(F.sum(F.when(ok, F.size("items.id"))), F.lit(0)).cast("bigint").alias("comments"),
     )
     ids = responses.where(ok).select("videoId", F.explode("items.id").alias("cid")).where(F.col("cid").isNotNull())
     distinct = ids.groupBy("videoId").agg(F.count_distinct("cid").alias("distinct_comments"))
@@ -222,7 +222,7 @@ def latest_chart_per_region(responses: DataFrame, n: int = 10, max_broadcast_row
     ``response_id``.  The choice is one small aggregate per region, joined
     back to the responses to read only the chosen charts' items.
     """
-    usable = responses.where(F.col("region").isNotNull() & (F.size("items") > 0))
+    usable = responses.where(F.col("region").isNotNull() & (F.size("items.id") > 0))
     chosen = usable.groupBy("region").agg(F.max(F.struct("fetched_at", "response_id")).alias("_m")).select(F.col("_m.response_id").alias("_rid"))
     chosen = broadcast_if_small(chosen, max_broadcast_rows)
     picked = usable.join(chosen, F.col("response_id") == F.col("_rid"), "left_semi")
@@ -235,7 +235,7 @@ def crawl_fetch_summary(charts: DataFrame, threads: DataFrame) -> DataFrame:
     c = charts.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("charts"),
         F.count_if(F.col("error").isNotNull()).alias("failed_charts"),
-        F.coalesce(F.sum(F.when(F.col("items").isNotNull(), F.size("items"))), F.lit(0)).cast("bigint").alias("chart_items"),
+        F.coalesce(F.sum(F.when(F.col("items").isNotNull(), F.size("items.id"))), F.lit(0)).cast("bigint").alias("chart_items"),
     )
     failed = F.col("error").isNotNull()
     disabled = failed & F.coalesce(F.col("error.message").contains(DISABLED_COMMENTS), F.lit(False))
@@ -243,7 +243,7 @@ def crawl_fetch_summary(charts: DataFrame, threads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(disabled).alias("disabled"),
         F.count_if(failed & ~disabled).alias("other_errors"),
-        F.coalesce(F.sum(F.when(F.col("items").isNotNull(), F.size("items"))), F.lit(0)).cast("bigint").alias("comments"),
+        F.coalesce(F.sum(F.when(F.col("items").isNotNull(), F.size("items.id"))), F.lit(0)).cast("bigint").alias("comments"),
     )
     j = c.join(t, c["crawl_id"].eqNullSafe(t["crawl_id"]), "full_outer")
     zero = F.lit(0).cast("bigint")

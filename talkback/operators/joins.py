@@ -20,6 +20,8 @@ from talkback.session import materialize
 DEFAULT_BROADCAST_ROWS = 1_000_000
 #: Largest measured size, in bytes, that is broadcast.
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+#: Tasks over which a hot prefix is spread when its ranges cannot be broadcast.
+SALTS = 32
 
 
 def _row_bytes(df: DataFrame) -> F.Column:
@@ -32,8 +34,8 @@ def _row_bytes(df: DataFrame) -> F.Column:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes (one bounded job)."""
-    r = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes (one aggregate)."""
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     return r["n"] <= max_rows and (r["b"] or 0) <= max_bytes
 
 
@@ -85,8 +87,8 @@ def _split_hot_prefixes(probe: DataFrame, expanded: DataFrame, number_col: str,
     Addresses that are invalid never meet the shuffle.  There are at most
     65,536 prefixes, so counting events per prefix gives a small table; the
     prefixes holding more than ``hot_share`` of the events (at most
-    ``1/hot_share``) take a broadcast join with their own ranges when those
-    fit the bounds, and only the other events are shuffled by prefix.
+    ``1/hot_share``) take a broadcast join with their own ranges, or a salted
+    one when those exceed the bounds; only the other events are shuffled by prefix.
     """
     known = probe.where(F.col("_probe").isNotNull())
     unknown = _with_null_ranges(probe.where(F.col("_probe").isNull()), expanded)
@@ -94,10 +96,15 @@ def _split_hot_prefixes(probe: DataFrame, expanded: DataFrame, number_col: str,
     total = per_prefix.agg(F.sum("_n").alias("t")).first()["t"] or 0
     hot = per_prefix.where(F.col("_n") > F.lit(total * hot_share)).select(F.col("_probe").alias("_prefix"))
     hot_ranges = expanded.join(F.broadcast(hot), "_prefix", "left_semi")
-    if not fits_broadcast(hot_ranges, max_broadcast_rows):
-        return _range_join(known, expanded, number_col).unionByName(unknown)
     hot_keys = F.broadcast(hot.select(F.col("_prefix").alias("_probe")))
-    hot_rows = _range_join(known.join(hot_keys, "_probe", "left_semi"), F.broadcast(hot_ranges), number_col)
+    hot_rows = known.join(hot_keys, "_probe", "left_semi")
+    if fits_broadcast(hot_ranges, max_broadcast_rows):
+        hot_rows = _range_join(hot_rows, F.broadcast(hot_ranges), number_col)
+    else:
+        # Each hot prefix is spread over SALTS tasks by address, with its ranges once in each.
+        spread = hot_ranges.withColumn("_prefix", F.explode(F.transform(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda k: F.col("_prefix") * SALTS + k)))
+        salted = hot_rows.withColumn("_probe", F.col("_probe") * SALTS + F.pmod(F.xxhash64(number_col), F.lit(SALTS)))
+        hot_rows = _range_join(salted, spread, number_col)
     cold_ranges = expanded.join(F.broadcast(hot), "_prefix", "left_anti")
     cold_rows = _range_join(known.join(hot_keys, "_probe", "left_anti"), cold_ranges, number_col)
     return hot_rows.unionByName(cold_rows).unionByName(unknown)

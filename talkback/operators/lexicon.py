@@ -20,6 +20,8 @@ from talkback.operators.joins import fits_broadcast
 
 #: Largest lexicon that is inlined into the plan as a literal map.
 MAX_INLINE_TERMS = 1_000
+#: Exact type of weights and their sums.
+_WEIGHT = "decimal(28,10)"
 #: Tasks over which one word of a lexicon too large to broadcast is spread.
 SALTS = 32
 
@@ -35,38 +37,46 @@ def lexicon_scores(
     text: str = "comment",
     keys: Sequence[str] | None = None,
     max_inline_terms: int = MAX_INLINE_TERMS,
+    matches: str | None = None,
 ) -> DataFrame:
     """Add ``score`` (sum of matched word weights, repeats counted; 0 when none) and ``sentiment``.
 
-    Words are lower-cased runs of letters and digits.  ``keys`` (a unique
-    row key) is needed only for lexicons too large to inline.
+    Words are lower-cased runs of letters and digits.  Weights are summed as
+    decimals, so the order of words does not matter.  ``matches`` names a
+    column for the number of matched words.  ``keys`` (a unique row key) is
+    needed only for lexicons too large to inline, which also need a bounded
+    ``df``: streams score such lexicons within each micro-batch.
     """
-    weights = lexicon.groupBy("term").agg(F.sum("weight").alias("weight"))
+    weights = lexicon.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum(F.col("weight").cast(_WEIGHT)).cast(_WEIGHT).alias("weight"))
     rows = weights.limit(max_inline_terms + 1).collect()
     if len(rows) <= max_inline_terms:
-        table = F.create_map(*[x for r in rows for x in (F.lit(r["term"]), F.lit(float(r["weight"])))]) if rows else None
-        if table is None:
-            score = F.lit(0.0)
-        else:
-
-            def add(acc: Column, w: Column) -> Column:
-                return acc + F.coalesce(F.try_element_at(table, w), F.lit(0.0))
-
-            score = F.coalesce(F.aggregate(words(text), F.lit(0.0), add), F.lit(0.0))
-        return df.withColumn("score", score.cast("double")).withColumn("sentiment", sentiment_label(F.col("score")))
-    if not keys:
-        raise ValueError("a lexicon this large needs a unique row key to regroup scores")
-    # Occurrences of one word in one row are counted first, so a repeated word travels once per row.
-    counted = df.select(*keys, F.explode(words(text)).alias("_w")).groupBy(*keys, "_w").agg(F.count(F.lit(1)).alias("_n"))
-    terms = weights.withColumnRenamed("term", "_w")
-    if fits_broadcast(terms):
-        matched = counted.join(F.broadcast(terms), "_w", "inner")
+        none = F.lit(0).cast(_WEIGHT)
+        table = F.create_map(*[x for r in rows for x in (F.lit(r["term"]), F.lit(r["weight"]).cast(_WEIGHT))]) if rows else F.create_map(F.lit(""), none)
+        found = F.filter(F.transform(words(text), lambda w: F.try_element_at(table, w)), lambda w: w.isNotNull())
+        total = lambda found: F.coalesce(F.aggregate(found, none, lambda acc, w: (acc + w).cast(_WEIGHT)), none)
+        scored = df.withColumn("_found", found)
+        scored = scored.withColumn("score", total(F.col("_found")).cast("double"))
+        if matches:
+            scored = scored.withColumn(matches, F.coalesce(F.size("_found"), F.lit(0)).cast("bigint"))
+        scored = scored.drop("_found")
     else:
-        # A common word would send all its rows to one task; a salt taken from the row key spreads
-        # each word over SALTS tasks, and every lexicon row is repeated once per salt.
-        salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(SALTS))
-        salted_terms = terms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        matched = counted.withColumn("_salt", salt).join(salted_terms, ["_w", "_salt"], "inner")
-    sums = matched.groupBy(*keys).agg(F.sum(F.col("weight") * F.col("_n")).alias("score"))
-    scored = df.join(sums, list(keys), "left").withColumn("score", F.coalesce(F.col("score"), F.lit(0.0)).cast("double"))
+        if not keys:
+            raise ValueError("a lexicon this large needs a unique row key to regroup scores")
+        spread = df.select(*keys, F.explode(words(text)).alias("_w"))
+        terms = weights.withColumnRenamed("term", "_w")
+        if fits_broadcast(terms):
+            # Only matched words reach the shuffle that sums them per row.
+            matched = spread.join(F.broadcast(terms), "_w", "inner").withColumn("_n", F.lit(1))
+        else:
+            # A common word would send all its rows to one task; a salt taken from the row key spreads
+            # each word over SALTS tasks, and every lexicon row is repeated once per salt.
+            counted = spread.groupBy(*keys, "_w").agg(F.count(F.lit(1)).alias("_n"))
+            salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(SALTS))
+            salted_terms = terms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            matched = counted.withColumn("_salt", salt).join(salted_terms, ["_w", "_salt"], "inner")
+        sums = matched.groupBy(*keys).agg(F.sum(F.col("weight") * F.col("_n")).alias("score"), F.sum("_n").alias("_matches"))
+        scored = df.join(sums, list(keys), "left").withColumn("score", F.coalesce(F.col("score").cast("double"), F.lit(0.0)))
+        if matches:
+            scored = scored.withColumn(matches, F.coalesce("_matches", F.lit(0)).cast("bigint"))
+        scored = scored.drop("_matches")
     return scored.withColumn("sentiment", sentiment_label(F.col("score")))

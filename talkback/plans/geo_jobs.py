@@ -41,11 +41,11 @@ def enrich_geo_messages(spark: SparkSession, folder: str, out: str | None = None
     stream = read_table_stream(spark, folder, "geo_events", schemas.GEO_EVENT)
     q = run_geo_enrichment(stream, table(spark, folder, "lexicon"), table(spark, folder, "ip_ranges"), out, f"{base}/checkpoint", available_now=True)
     run_until_done(q)
-    return spark.read.schema(ENRICHED).json(out)
+    return spark.read.schema(ENRICHED).json(out).drop("batch_id")
 
 
 _WORDS = r"regexp_extract_all(lower(e.message), '[\pL\p{Nd}]+')"
-_IP_OK = r"regexp_full_match(e.ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')"
+_IP_OK = r"regexp_full_match(e.ip, '((0|[1-9][0-9]{0,2})\.){3}(0|[1-9][0-9]{0,2})')"
 
 #: DuckDB: posted messages scored and located.
 ENRICH_GEO_MESSAGES_SQL = f"""WITH s AS (
@@ -102,12 +102,8 @@ def plugin_message_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """
     events = table(spark, folder, "geo_events", schemas.GEO_EVENT).select("event_id", "message")
     lex = table(spark, folder, "lexicon")
-    scored = lexicon_scores(events, lex, "message", keys=["event_id"])
-    ones = lex.select("term", F.lit(1.0).alias("weight"))
-    hits = lexicon_scores(events.select("event_id", "message"), ones, "message", keys=["event_id"]).select(
-        "event_id", F.col("score").cast("bigint").alias("matched_words")
-    )
-    return scored.join(hits, "event_id").select("event_id", "message", "matched_words", "score", "sentiment")
+    scored = lexicon_scores(events, lex, "message", keys=["event_id"], matches="matched_words")
+    return scored.select("event_id", "message", "matched_words", "score", "sentiment")
 
 
 #: DuckDB: the address as a number when valid.

@@ -99,11 +99,11 @@ def score_comments_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored comment messages with text and video, time formatted, written once to the shared folder."""
+    """Scored comment messages with text and video, time formatted."""
     rows = with_text(decoded_comments(spark, folder)).where(F.col("videoId").isNotNull())
     rows = rows.withColumn("created_at", format_created_at("created_at"))
     scored = sentiment.score(sentiment_model(spark, folder), rows)
-    return materialize(scored.select("partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction"))
+    return scored.select("partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction")
 
 
 def backfill_video_sentiment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def backfill_video_sentiment(spark: SparkSession, folder: str, out: str | None =
     (default: under the job folder): it is written as a new version and
     published, then read back from there.
     """
-    joined = aggregates.attach_video_counts(scored_topic(spark, folder))
+    joined = aggregates.attach_video_counts(materialize(scored_topic(spark, folder)))
     result = joined.select("partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction", *SHARE_COLUMNS)
     path = out or f"{job_dir(spark, 'backfill_video_sentiment', table_path(folder, 'topic_messages'))}/results"
     return spark.read.parquet(write_version(result, path))
@@ -147,15 +147,15 @@ def recent_video_sentiment(spark: SparkSession, folder: str, now=None, minutes:
 
 
 def scored_harvest(spark: SparkSession, folder: str, regions: Iterable[str] | None) -> DataFrame:
-    """Harvested comment records with text and video, scored and written once to the shared folder."""
+    """Harvested comment records with text and video, scored."""
     records = harvest.harvest_comments(charts(spark, folder), threads(spark, folder), regions)
     rows = with_text(records).where(F.col("videoId").isNotNull())
-    return materialize(sentiment.score(sentiment_model(spark, folder), rows))
+    return sentiment.score(sentiment_model(spark, folder), rows)
 
 
 def score_harvested_comments(spark: SparkSession, folder: str, regions: Iterable[str] = ("IT",)) -> DataFrame:
     """Score harvested comment records and attach per-crawl, per-video counts and shares."""
-    joined = aggregates.attach_video_counts(scored_harvest(spark, folder, regions), keys=("crawl_id", "videoId"))
+    joined = aggregates.attach_video_counts(materialize(scored_harvest(spark, folder, regions)), keys=("crawl_id", "videoId"))
     return joined.select(
         "chart_response_id", "position", "thread_response_id", "thread_position", "crawl_id", "videoId", "videoTitle", "comment",
         "prediction", *SHARE_COLUMNS,

@@ -112,7 +112,7 @@ def chart_churn_by_region(spark: SparkSession, folder: str, n: int = 10) -> Data
     newer chart, ``left`` rows its position in the older one.  The ordering
     window holds one row per crawl of a region, never chart items.
     """
-    usable = charts(spark, folder).where(F.col("region").isNotNull() & (F.size("items") > 0))
+    usable = charts(spark, folder).where(F.col("region").isNotNull() & (F.size("items.id") > 0))
     chosen = usable.groupBy("region", "crawl_id").agg(F.max(F.struct("fetched_at", "response_id")).alias("_m"))
     order = Window.partitionBy("region").orderBy(F.col("_m.fetched_at"), F.col("_m.response_id"))
     crawls = chosen.select("region", "crawl_id", F.col("_m.response_id").alias("response_id"), F.lag("crawl_id").over(order).alias("previous_crawl_id"))

@@ -98,7 +98,7 @@ TOPIC_ROW = _struct(
 )
 
 #: The JSON payload of a comment message.
-COMMENT_PAYLOAD = _struct(("created_at", TS), ("videoTitle", S), ("comment", S), ("videoId", S))
+COMMENT_PAYLOAD = _struct(("created_at", T.VariantType()), ("videoTitle", S), ("comment", S), ("videoId", S))
 
 #: The labelled training corpus, bound by position when read from CSV.
 TRAINING_POST = _struct(

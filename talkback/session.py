@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="talkback-")
     spark.conf.set("spark.checkpoint.dir", folder)
@@ -48,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 #: Version of the layout of job folders; a new layout starts in fresh folders.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def state_root(spark: SparkSession) -> str:
@@ -116,7 +117,7 @@ def materialize(df):
     This computes ``df`` exactly once (an RDD checkpoint would compute it
     twice unless cached), cuts lineage so a lost executor recomputes nothing
     upstream, and gives later stages a columnar, prunable table with real
-    size statistics.  The tables live under ``talkback/v2/materialized`` in the
+    size statistics.  The tables live under ``talkback/v3/materialized`` in the
     shared folder, where a retention policy may clear old ones.
     """
     import uuid

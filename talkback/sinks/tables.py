@@ -26,9 +26,11 @@ def ensure_result_table(spark: SparkSession, path: str, schema: T.StructType, pa
     return created
 
 
-def write_partition(df: DataFrame, path: str, column: str, value, fmt: str = "parquet") -> None:
+def write_partition(df: DataFrame, path: str, column: str, value, fmt: str = "parquet", name: str | None = None) -> None:
     """Replace partition ``column=value`` of the table at ``path`` with ``df``.
 
+    With ``name``, the partition is also registered with that catalog table.
+
     Only that partition's folder is rewritten (dynamic partition overwrite):
     this is how a retried micro-batch replaces its own earlier attempt.
     """
@@ -40,11 +42,15 @@ def write_partition(df: DataFrame, path: str, column: str, value, fmt: str = "pa
         .format(fmt)
         .save(path)
     )
+    if name:
+        literal = f"'{value}'" if isinstance(value, str) else value
+        df.sparkSession.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column}={literal})")
+        df.sparkSession.catalog.refreshTable(name)
 
 
-def write_documents(df: DataFrame, batch_id: int, target: str) -> None:
+def write_documents(df: DataFrame, batch_id: int, target: str, name: str | None = None) -> None:
     """Store one micro-batch of result rows in the result table at ``target`` (partition ``batch_id``)."""
-    write_partition(df, target, "batch_id", int(batch_id))
+    write_partition(df, target, "batch_id", int(batch_id), name=name)
 
 
 def read_result_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

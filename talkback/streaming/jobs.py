@@ -8,13 +8,11 @@
 * sentiment: comment messages -> decoded, scored, with per-video counts and
   shares within each micro-batch -> result table partitioned by batch;
 * running sentiment: all-time per-video counts kept in Spark's state store
-  and merged into a versioned state table each micro-batch.
+  and added to a state table each micro-batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,18 +24,14 @@ from talkback.functions.network import ipv4_number
 from talkback.functions.shares import sentiment_percentages
 from talkback.operators import aggregates
 from talkback.operators import model as sentiment
-from talkback.operators.joins import has_overlaps, locate
+from talkback.operators.joins import locate
 from talkback.operators.lexicon import lexicon_scores
 from talkback.operators.requests import drop_transport_fields, keep_post_requests, stamp_ingest_time
 from talkback.schemas import RESULT_ROW
-from talkback.session import list_dirs, path_exists
-from talkback.sinks.files import write_json_lines, write_text_lines
+from talkback.session import path_exists
+from talkback.sinks.files import write_text_lines
 from talkback.sinks.tables import ensure_result_table, write_partition
 from talkback.sinks.topic import write_topic
-from talkback.sinks.versioned import latest_version, publish_version
-
-#: Rows per result file written for one micro-batch (fewer, larger files for small batches).
-ROWS_PER_FILE = 1_000_000
 
 #: Time format of published events: ISO-8601 UTC with milliseconds.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
@@ -118,12 +112,16 @@ def enrich_geo(events: DataFrame, lexicon: DataFrame, ranges: DataFrame, key: st
 def run_geo_enrichment(events: DataFrame, lexicon: DataFrame, ranges: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Append each enriched event to a JSON-lines folder, one object per event.
 
-    Ranges must be disjoint here (checked): regrouping matches of
-    overlapping ranges is a batch job.
+    Each micro-batch is enriched as a bounded table, so lexicons and range
+    tables of any size, and overlapping ranges, work as they do in batch.  A
+    batch is a folder of its own, which a retry replaces.
     """
-    if has_overlaps(ranges):
-        raise ValueError("overlapping IP ranges: enrich with the batch job instead")
-    return write_json_lines(enrich_geo(events, lexicon, ranges, key=None), out, checkpoint, available_now, "geo_enrichment")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        write_partition(enrich_geo(batch, lexicon, ranges), out, "batch_id", int(batch_id), "json")
+
+    writer = events.writeStream.foreachBatch(enrich).option("checkpointLocation", checkpoint)
+    return _trigger(writer.queryName("geo_enrichment"), available_now).start()
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
@@ -152,8 +150,7 @@ def score_batch(batch: DataFrame, model: PipelineModel, batch_id: int, results:
                 "partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction",
                 "positive_comments", "negative_comments", "positive_percentage", "negative_percentage",
             )
-            n = counts.agg(F.sum(F.col("positive_comments") + F.col("negative_comments")).alias("n")).first()["n"] or 0
-            write_partition(out.coalesce(max(1, -(-n // ROWS_PER_FILE))), results, "batch_id", int(batch_id))
+            write_partition(out.hint("rebalance"), results, "batch_id", int(batch_id))
         finally:
             counts.unpersist()
             scored.unpersist()
@@ -177,45 +174,17 @@ def run_sentiment_stream(
     return _trigger(writer.queryName("sentiment"), available_now).start()
 
 
-def _state_batch(name: str) -> int:
-    return int(name.split("=", 1)[1].split("-", 1)[0])
-
-
-def latest_state_version(spark, path: str, before: int | None = None) -> str | None:
-    """Newest complete version folder of a state table, optionally for a batch before ``before``."""
-    names = [d for d in list_dirs(spark, path) if d.startswith("b=")]
-    names = [d for d in names if (before is None or _state_batch(d) < before) and path_exists(spark, f"{path}/{d}/_SUCCESS")]
-    return max(names, key=_state_batch) if names else None
-
-
-def merge_state(batch: DataFrame, batch_id: int, path: str, key: str = "videoId") -> None:
-    """Write a new state version for ``batch_id``: earlier rows replaced by this batch's updates.
-
-    The base is the newest version of an earlier batch, so a retried batch
-    recomputes the same state; nothing is deleted and the marker publishes
-    the new version.
-    """
-    spark = batch.sparkSession
-    # The batch is read twice below; caching it first runs the stateful plan once.
-    batch = batch.persist()
-    try:
-        batch.count()
-        updated = sentiment_percentages(batch)
-        prev = latest_state_version(spark, path, before=int(batch_id))
-        merged = updated if prev is None else spark.read.parquet(f"{path}/{prev}").join(updated.select(key), key, "left_anti").unionByName(updated)
-        name = f"b={int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{path}/{name}")
-        publish_version(spark, path, name)
-    finally:
-        batch.unpersist()
+def merge_state(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add this batch's updated videos to the state table, as a partition that a retry replaces."""
+    write_partition(sentiment_percentages(batch).hint("rebalance"), path, "batch_id", int(batch_id))
 
 
 def run_running_sentiment(messages: DataFrame, model: PipelineModel, state: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep all-time per-video counts and shares while the comment stream is read.
 
     Spark's state store holds the running counts (exactly once across
-    restarts through the checkpoint); each micro-batch's updated videos are
-    merged into a new version of the state table.
+    restarts through the checkpoint); each micro-batch adds its updated videos
+    to the state table, from which the newest row of each counts.
     """
     rows = decoded_messages(messages).where(F.col("comment").isNotNull() & F.col("videoId").isNotNull())
     scored = sentiment.score(model, rows.select("videoId", "comment"))
@@ -224,7 +193,10 @@ def run_running_sentiment(messages: DataFrame, model: PipelineModel, state: str,
     return _trigger(writer.queryName("running_sentiment"), available_now).start()
 
 
-def read_state(spark, path: str) -> DataFrame | None:
-    """The published version of a state table, or None."""
-    name = latest_version(spark, path) or latest_state_version(spark, path)
-    return None if name is None else spark.read.parquet(f"{path}/{name}")
+def read_state(spark, path: str, key: str = "videoId") -> DataFrame | None:
+    """Each video's newest row of a state table, or None before the first batch."""
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.parquet(path)
+    newest = F.max_by(F.struct(*[c for c in rows.columns if c not in (key, "batch_id")]), "batch_id").alias("_row")
+    return rows.groupBy(key).agg(newest).select(key, "_row.*")

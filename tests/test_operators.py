@@ -134,14 +134,13 @@ def test_term_counts_count_messages_once(spark):
     assert [(r.term, r.comments, r.rank) for r in top] == [("bello", 2, 1)]
 
 
-def test_distinct_estimate_exact_when_small_and_bounded(spark):
+def test_distinct_texts_per_video(spark):
     rows = [("hot", f"t{i % 50}") for i in range(3000)] + [("cold", "same")] * 5 + [("cold", None)]
     df = spark.createDataFrame(rows, "videoId STRING, comment STRING")
     got = {r.videoId: (r.messages, r.distinct_comments) for r in aggregates.distinct_texts_per_video(df).collect()}
     assert got == {"hot": (3000, 50), "cold": (6, 1)}
     many = spark.createDataFrame([("v", f"text {i}") for i in range(5000)], "videoId STRING, comment STRING")
-    est = aggregates.distinct_texts_per_video(many, exact_below=100).first()
-    assert abs(est.distinct_comments - 5000) <= 0.05 * 5000 and est.distinct_comments <= est.messages
+    assert aggregates.distinct_texts_per_video(many).first().distinct_comments == 5000
 
 
 def test_lexicon_scores(spark):
@@ -155,7 +154,7 @@ def test_lexicon_scores(spark):
 
 @pytest.mark.parametrize(
     "ip,number",
-    [("10.0.0.1", 167772161), ("255.255.255.255", 4294967295), ("010.1.1.1", 167837953), ("999.1.1.1", None), ("10.0.0", None),
+    [("10.0.0.1", 167772161), ("255.255.255.255", 4294967295), ("010.1.1.1", None), ("999.1.1.1", None), ("10.0.0", None),
      (" 10.0.0.1", None), ("10.0.0.1 ", None), ("10.0.0.1\n", None), ("::1", None), ("", None), (None, None)],
 )
 def test_ipv4_number(spark, ip, number):
@@ -241,12 +240,11 @@ def test_locate_without_broadcast_splits_hot_prefix_and_invalid_addresses(spark)
     assert forced[0] == "IT" and forced[300] == "FR" and forced[599] is None and forced[10000] == "DE" and forced[20000] is None
 
 
-def test_distinct_recount_without_broadcast_is_exact(spark):
-    rows = [("hot", f"t{i % 50}") for i in range(3000)] + [(f"v{i}", f"x{i % 3}") for i in range(40)] + [("v0", None)]
-    df = spark.createDataFrame(rows, "videoId STRING, comment STRING")
-    forced = {r.videoId: (r.messages, r.distinct_comments) for r in aggregates.distinct_texts_per_video(df, max_broadcast_rows=1).collect()}
-    default = {r.videoId: (r.messages, r.distinct_comments) for r in aggregates.distinct_texts_per_video(df).collect()}
-    assert forced == default and forced["hot"] == (3000, 50) and forced["v0"] == (2, 1)
+def test_locate_salts_hot_prefixes_with_many_ranges(spark):
+    events = spark.createDataFrame([(i, 167772160 + i % 50) for i in range(500)] + [(500, None), (501, 5)], "k INT, n BIGINT")
+    ranges = spark.createDataFrame([(167772160 + i, 167772160 + i, f"c{i}", None) for i in range(40)], schemas.IP_RANGE)
+    got = {r.k: r.country for r in joins.locate(events, "n", ranges, max_broadcast_rows=5).collect()}
+    assert got == {i: f"c{i % 50}" if i % 50 < 40 else None for i in range(500)} | {500: None, 501: None}
 
 
 def test_attach_video_title_without_broadcast_matches(spark):

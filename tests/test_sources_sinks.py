@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import os
 
 from talkback import schemas
@@ -38,3 +40,17 @@ def test_result_table_is_created_once_and_batches_replace(spark, scratch_dir):
     write_documents(df.select(*cols), 4, path)
     got = read_result_table(spark, path, schemas.RESULT_ROW).groupBy("batch_id").count().collect()
     assert {r.batch_id: r["count"] for r in got} == {3: 1, 4: 1}
+
+
+def test_named_result_table_shows_written_batches(spark, scratch_dir):
+    from talkback.sinks.tables import ensure_result_table, write_documents
+
+    path = scratch_dir + "/named"
+    rows = spark.createDataFrame([("a", 1)], "videoId STRING, n INT")
+    schema = rows.withColumn("batch_id", F.lit(1)).schema
+    ensure_result_table(spark, path, schema, name="named_results")
+    try:
+        write_documents(rows, 3, path, name="named_results")
+        assert [tuple(r) for r in spark.table("named_results").collect()] == [("a", 1, 3)]
+    finally:
+        spark.sql("DROP TABLE named_results")

@@ -243,3 +243,27 @@ def test_two_topics_share_a_folder(spark, scratch_dir):
     assert replay_topic(spark, topic, "connect-test").count() == 5
     shipped = json.loads(replay_topic(spark, topic, "access_log").orderBy("offset").first().value.decode("utf-8"))
     assert shipped == {"message": "line 1", "type": "nginx", "path": "/var/log/a.log"}
+
+
+def test_geo_enrichment_takes_large_lexicons_and_overlapping_ranges(spark, scratch_dir):
+    events = [(1, T0, "bello t7 T7", "10.0.0.5"), (2, T0, "none", "10.0.9.9"), (3, T0, "t1", "10.0.0.05")]
+    src = os.path.join(scratch_dir, "geo_events.parquet")
+    spark.createDataFrame(events, schemas.GEO_EVENT).write.parquet(src)
+    lexicon = spark.createDataFrame([("bello", 0.1)] + [(f"t{k}", 0.1) for k in range(1100)], schemas.LEXICON)
+    ranges = spark.createDataFrame([(167772160, 167837695, "IT", "Roma"), (167772160 + 4, 167772415, "FR", None)], schemas.IP_RANGE)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    for _ in range(2):
+        stream = read_table_stream(spark, scratch_dir, "geo_events", schemas.GEO_EVENT)
+        run_until_done(jobs.run_geo_enrichment(stream, lexicon, ranges, out, ck, available_now=True))
+    rows = spark.read.schema("event_id BIGINT, score DOUBLE, country STRING, city STRING").json(out).collect()
+    assert sorted((r.event_id, r.score, r.country, r.city) for r in rows) == [(1, 0.3, "FR", None), (2, 0.0, "IT", "Roma"), (3, 0.1, None, None)]
+
+
+def test_state_table_grows_by_changed_videos_only(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "state")
+    schema = "videoId STRING, positive_comments BIGINT, negative_comments BIGINT"
+    jobs.merge_state(spark.createDataFrame([("a", 1, 0), ("b", 1, 1)], schema), 0, state)
+    for _ in range(2):  # a retry replaces the batch
+        jobs.merge_state(spark.createDataFrame([("a", 2, 2)], schema), 1, state)
+    assert spark.read.parquet(state).where("batch_id = 1").count() == 1
+    assert {r.videoId: r.positive_percentage for r in jobs.read_state(spark, state).collect()} == {"a": 50.0, "b": 50.0}
