@@ -43,9 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="talkback-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir()
 
 
 #: Version of the layout of job folders; a new layout starts in fresh folders.
