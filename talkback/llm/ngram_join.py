@@ -38,7 +38,8 @@ from talkback.session import materialize, table_path
 SKETCH_SIZE = 1 << 20
 #: Most documents of one key that are compared with each other in one group.
 TILE = 1024
-_BITS = np.array([bin(i).count("1") for i in range(256)], np.uint16)
+#: Bitmaps have eight bits a member or more up to this width, and one bit a member or more beyond it.
+WIDE = 4096
 
 
 def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -93,8 +94,9 @@ def _rarity(summaries: DataFrame) -> np.ndarray:
 
 
 def _bitmap(grams: np.ndarray) -> np.ndarray:
-    """Bits hashed from a set; about one bit a member, as a power of two of 64 at least."""
-    width = max(64, 1 << int(len(grams)).bit_length())
+    """Bits hashed from a set; their number is a power of two that grows with the set's size."""
+    least = max(64, 1 << int(len(grams)).bit_length())
+    width = max(least, min(8 * least, WIDE))
     bits = np.zeros(width, bool)
     bits[(mix(grams) % np.uint64(width)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little")
@@ -204,21 +206,29 @@ def _close_pairs(sizes, classes, maps, right, percent: int) -> tuple[np.ndarray,
 
     With ``right``, only pairs of a row outside and one inside that mask count.
     """
-    maps = [np.frombuffer(m.as_buffer(), np.uint8) for m in maps]
-    width = min(map(len, maps))
-    # A wider bitmap folds onto a narrower one, since widths are powers of two.
-    bits = np.stack([np.bitwise_or.reduce(m.reshape(-1, width)) for m in maps])
-    left, partners = (np.arange(len(sizes)), None) if right is None else (np.flatnonzero(~right), np.flatnonzero(right))
+    maps = [np.frombuffer(m.as_buffer(), np.uint64) for m in maps]
+    widths = np.array([len(m) for m in maps])
     rows_i, rows_j = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for i in left:
-        j = np.arange(i + 1, len(sizes)) if partners is None else partners
-        j = j[(classes[j] != classes[i]) & (100 * np.minimum(sizes[j], sizes[i]) >= percent * np.maximum(sizes[j], sizes[i]))]
-        if len(j):
-            total = sizes[j] + sizes[i]
-            overlap = (total - _BITS[bits[j] ^ bits[i]].sum(axis=1)) // 2
-            j = j[100 * overlap >= percent * (total - overlap)]
-            rows_i.append(np.full(len(j), i))
-            rows_j.append(j)
+    for width in np.unique(widths):
+        # Rows of this width meet each other and larger sets, whose bitmaps fold
+        # onto this width, since widths are powers of two.
+        largest = sizes[widths == width].max()
+        near = np.flatnonzero((widths >= width) & (percent * sizes <= 100 * largest))
+        bits = np.stack([np.bitwise_or.reduce(maps[k].reshape(-1, width)) for k in near])
+        wider = widths[near] > width
+        for at in np.flatnonzero(~wider):
+            i = near[at]
+            apart = (wider | (near > i)) & (classes[near] != classes[i])
+            apart &= 100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])
+            if right is not None:
+                apart &= right[near] != right[i]
+            others = np.flatnonzero(apart)
+            if len(others):
+                total = sizes[near[others]] + sizes[i]
+                overlap = (total - np.bitwise_count(bits[others] ^ bits[at]).sum(axis=1, dtype=np.int64)) // 2
+                j = near[others[100 * overlap >= percent * (total - overlap)]]
+                rows_i.append(np.full(len(j), i))
+                rows_j.append(j)
     return np.concatenate(rows_i), np.concatenate(rows_j)
 
 
