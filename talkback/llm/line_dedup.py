@@ -3,9 +3,9 @@
 An exact set-similarity join over lines.  A line's tokens are its distinct
 runs of five words.  Tokens are ordered from rare to frequent, by counters of
 their hashes over all lines, and lines similar enough share one of the first
-few (the prefix).  Lengths and positions in the order rule out most other
-pairs before Jaccard similarity is computed.  A line goes when an earlier
-one, by (doc_id, line number), is similar enough.
+few (the prefix).  Lengths, positions in the order and hashed bitmaps rule
+out most other pairs before Jaccard similarity is computed.  A line goes when
+an earlier one, by (doc_id, line number), is similar enough.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from talkback.session import materialize, table_path
 WORDS = 5
 #: Counters of token frequencies.
 COUNTERS = 1 << 16
+#: 64-bit words of the bitmap of a line's tokens.
+BITMAP = 8
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -29,27 +31,32 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, line, digest, words) of all lines of WORDS words or more, whatever their case and spacing."""
-    lines = docs.select("doc", F.posexplode(F.split(F.lower(F.col("text").cast("string")), "\n")).alias("line", "text"))
-    lines = lines.select("doc", "line", words_of(F.col("text")).alias("words")).where(F.size("words") >= WORDS)
-    return lines.select("doc", "line", F.xxhash64("words").alias("digest"), "words")
-
+    """(doc, line, digest, tokens) of all lines of WORDS words or more, whatever their case and spacing.
 
-def _tokens() -> Column:
-    return F.array_distinct(run_hashes(F.col("words"), WORDS))
+    Texts are read and hashed here only; the result is written, and short lines leave as it is read.
+    """
+    lines = docs.select("doc", F.posexplode(F.split(F.lower(F.col("text").cast("string")), "\n")).alias("line", "text"))
+    hashed = lambda words: F.when(F.size(words) >= WORDS, F.struct(F.xxhash64(words).alias("digest"), F.array_distinct(run_hashes(words, WORDS)).alias("tokens")))
+    return materialize(lines.select("doc", "line", let(words_of(F.col("text")), hashed).alias("hashed"))).where("hashed IS NOT NULL").select("doc", "line", "hashed.*")
 
 
 def _ranked_tokens(lines: DataFrame) -> Column:
-    """Distinct tokens of ``words`` from rare to frequent; the rank is in the highest bits."""
-    runs = lines.select("words", F.explode(F.sequence(F.lit(0), F.size("words") - WORDS)).alias("i"))
-    hashes = F.xxhash64(*(F.get("words", F.col("i") + k) for k in range(WORDS)))
-    counts = runs.groupBy(F.pmod(hashes, F.lit(COUNTERS)).alias("counter")).count().collect()  # COUNTERS rows at most
+    """``tokens`` from rare to frequent; the rank is in the highest bits."""
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    counts = tokens.groupBy(F.pmod("token", F.lit(COUNTERS)).alias("counter")).count().collect()  # COUNTERS rows at most
     found = dict(map(tuple, counts))
     usual = sorted(found.values())[len(found) // 2] if found else 0
     ranks = ",".join(str(min(100, max(0, found.get(k, 0) - usual - usual // 4 - 8).bit_length())) for k in range(COUNTERS))
     ranks = F.split(F.lit(ranks), ",").cast("array<int>")  # folded into one literal
     ranked = lambda t: F.shiftleft(F.get(ranks, F.pmod(t, F.lit(COUNTERS)).cast("int")).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8))
-    return F.sort_array(F.transform(_tokens(), ranked))
+    return F.sort_array(F.transform("tokens", ranked))
+
+
+def _bitmap() -> Column:
+    """Bits hashed from ``tokens``, as BITMAP integers."""
+    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(t, 8), F.lit(64)).cast("int"))
+    part = lambda k: F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: F.when(F.pmod(t, F.lit(BITMAP)) == k, bits.bitwiseOR(bit(t))).otherwise(bits))
+    return F.struct(*(part(k).alias(f"b{k}") for k in range(BITMAP)))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -62,9 +69,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc, lines) with the numbers, from 0, of the lines to remove from each document of ``docs`` (doc, text)."""
     lines = _lines(docs)
-    keys = lines.select("doc", "line", "digest", _ranked_tokens(lines).alias("ranked"))
-    size = F.size("ranked")
-    keys = keys.select("digest", F.struct("doc", "line").alias("place"), size.alias("n"), F.slice("ranked", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("keys"))
+    size = F.size("tokens")
+    keys = lines.select("digest", F.struct("doc", "line").alias("place"), size.alias("n"), F.slice(_ranked_tokens(lines), 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("keys"))
     keys = materialize(keys)
     places = keys.select("place", "digest")
     # Equal lines are one class, at its first place.
@@ -73,11 +79,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     postings = classes.select("digest", "place", "n", F.posexplode("keys").alias("at", "key"))
     shared = postings.groupBy("key").agg(F.min("place").alias("head"), F.count("*").alias("lines")).where("lines > 1")
     met = materialize(postings.join(shared, "key"))
-    # Only lines that share a key are read again, for all their tokens.
     firsts = met.select("digest", F.col("place.doc").alias("doc"), F.col("place.line").alias("line")).distinct()
-    sets = materialize(lines.join(firsts, ["digest", "doc", "line"], "left_semi").groupBy("digest").agg(F.first("words").alias("words")).select("digest", _tokens().alias("tokens")))
+    sets = materialize(lines.join(firsts, ["digest", "doc", "line"], "left_semi").dropDuplicates(["digest"]).select("digest", "tokens", _bitmap().alias("bits")))
+    met = met.join(sets.select("digest", "bits"), "digest")
     bound = "least(x.at, y.at) + 1 + least(x.n - x.at, y.n - y.at) - 1"
-    fits = F.expr(f"100 * ({bound}) >= {percent} * (x.n + y.n - ({bound})) AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND y.place < x.place")
+    # Differing bits bound the number of tokens that only one of the two lines has.
+    differing = " + ".join(f"bit_count(x.bits.b{k} ^ y.bits.b{k})" for k in range(BITMAP))
+    fits = F.expr(
+        f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND y.place < x.place AND 100 * ({bound}) >= {percent} * (x.n + y.n - ({bound}))"
+        f" AND {100 + percent} * (x.n + y.n - ({differing})) >= {2 * percent} * (x.n + y.n)"
+    )
 
     # Most lines with a near copy are like the first line of some key; only others meet all earlier ones.
     heads = met.where("place = head")
