@@ -30,9 +30,9 @@ def unpack(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarra
     return {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(like.items(), np.split(flat, cuts))}
 
 
-def _step(w: dict[str, np.ndarray], x: np.ndarray, h: np.ndarray):
-    """One token further: update gate z, reset gate r, candidate c and the new state."""
-    a, g = w["inputs"][x], h @ w["state"]
+def _step(w: dict[str, np.ndarray], a: np.ndarray, h: np.ndarray):
+    """One token further, from its row of input weights: update gate z, reset gate r, candidate c and the new state."""
+    g = h @ w["state"]
     gates = 1 / (1 + np.exp(-(a[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN])))
     z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
     c = np.tanh(a[:, 2 * HIDDEN :] + r * g[:, 2 * HIDDEN :])
@@ -45,59 +45,11 @@ def _log_softmax(w: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def train(w: dict[str, np.ndarray], sequences: np.ndarray, window: int = 32, batch: int = 64, rate: float = 0.01) -> dict[str, np.ndarray]:
-    """One pass of truncated backpropagation over rows of classes (-1: past the end of a text).
+def _strung(first: np.ndarray, lanes: int, mixed: bool = False) -> np.ndarray:
+    """Places of all tokens by (step, lane), -1 past a lane's end; text i is at first[i] to first[i + 1].
 
-    Gradients stop at the borders of ``window`` tokens, while the state is
-    carried over them.  Adam scales the steps.
-    """
-    w = {k: v.copy() for k, v in w.items()}
-    first, second, steps = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
-    start = len(w["bias"])
-    for rows in range(0, len(sequences), batch):
-        targets = sequences[rows : rows + batch]
-        inputs = np.concatenate((np.full((len(targets), 1), start), targets[:, :-1]), axis=1)
-        h = np.zeros((len(targets), HIDDEN), np.float32)
-        for t0 in range(0, targets.shape[1], window):
-            x, y = inputs[:, t0 : t0 + window].T, targets[:, t0 : t0 + window].T
-            if not (y >= 0).any():
-                break
-            before, trace = [], []
-            for t in range(len(x)):
-                before.append(h)
-                trace.append(_step(w, x[t], h))
-                h = trace[-1][4]
-            states = np.concatenate([s[4] for s in trace])
-            flat = y.ravel()
-            error = np.exp(_log_softmax(w, states))
-            error[np.arange(len(flat)), np.maximum(flat, 0)] -= 1
-            error *= (flat >= 0)[:, None] / np.float32((flat >= 0).sum())
-            grads = {k: np.zeros_like(v) for k, v in w.items()}
-            grads["output"], grads["bias"] = states.T @ error, error.sum(axis=0)
-            back = (error @ w["output"].T).reshape(len(x), -1, HIDDEN)
-            carried = np.zeros_like(h)
-            for t in range(len(x) - 1, -1, -1):
-                z, r, c, g, _ = trace[t]
-                dh = back[t] + carried
-                dc = dh * (1 - z) * (1 - c * c)
-                da = np.concatenate((dh * (before[t] - c) * z * (1 - z), dc * g * r * (1 - r), dc), axis=1)
-                dg = np.concatenate((da[:, : 2 * HIDDEN], dc * r), axis=1)
-                np.add.at(grads["inputs"], x[t], da)
-                grads["state"] += before[t].T @ dg
-                carried = dh * z + dg @ w["state"].T
-            steps += 1
-            for k, g in grads.items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                w[k] -= rate * (first[k] / (1 - 0.9**steps)) / (np.sqrt(second[k] / (1 - 0.99**steps)) + 1e-6)
-    return w
-
-
-def log_likelihoods(w: dict[str, np.ndarray], classes: np.ndarray, first: np.ndarray, lanes: int = 512, window: int = 32) -> np.ndarray:
-    """Natural log-probability of the class sequence of each text; text i is classes[first[i]:first[i + 1]].
-
-    Texts are strung onto parallel lanes, longest first; a text's state starts
-    at zero and is carried over all windows to its end.
+    Whole texts follow each other on a lane: the longest first, or ``mixed``.
+    Lanes are about equally long, and ordered from long to short.
     """
     lengths = np.diff(first)
     free = [(0, lane) for lane in range(min(lanes, len(lengths)))]
@@ -106,26 +58,96 @@ def log_likelihoods(w: dict[str, np.ndarray], classes: np.ndarray, first: np.nda
         used, lane = heapq.heappop(free)
         strung[lane].append(int(text))
         heapq.heappush(free, (used + int(lengths[text]), lane))
+    if mixed:
+        draw = np.random.RandomState(11)
+        strung = [[texts[k] for k in draw.permutation(len(texts))] for texts in strung]
     strung.sort(key=lambda texts: -sum(int(lengths[t]) for t in texts))
-    totals = np.array([sum(int(lengths[t]) for t in texts) for texts in strung])
-    steps = int(totals.max(initial=0))
-    place = np.full((steps, len(strung)), -1, np.int64)
+    totals = [sum(int(lengths[t]) for t in texts) for texts in strung]
+    place = np.full((max(totals, default=0), len(strung)), -1, np.int64)
     for lane, texts in enumerate(strung):
         if totals[lane]:
             place[: totals[lane], lane] = np.concatenate([np.arange(first[t], first[t + 1]) for t in texts])
+    return place
+
+
+def _inputs(classes: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """What is read before each token, ``start`` at the start of a text; and whether a text starts there."""
     begins = np.zeros(len(classes) + 1, bool)
     begins[first[:-1]] = True
     inputs = np.concatenate(([0], classes))[:-1] if len(classes) else classes
-    inputs = np.where(begins[:-1], len(w["bias"]), inputs)
+    return np.where(begins[:-1], start, inputs), begins
+
+
+def train(w: dict[str, np.ndarray], classes: np.ndarray, first: np.ndarray, window: int = 32, batch: int = 64, rate: float = 0.01) -> dict[str, np.ndarray]:
+    """One pass of truncated backpropagation over every token; text i is classes[first[i]:first[i + 1]].
+
+    Gradients stop at the borders of ``window`` tokens, while the state is
+    carried over them to the end of the text.  Adam scales the steps.
+    """
+    w = {k: v.copy() for k, v in w.items()}
+    mean, square, steps = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
+    place = _strung(first, batch, mixed=True)
+    inputs, begins = _inputs(classes, first, len(w["bias"]))
+    share = np.float32(1 / (window * max(1, place.shape[1])))
+    h = np.zeros((place.shape[1], HIDDEN), np.float32)
+    for t0 in range(0, len(place), window):
+        at = place[t0 : t0 + window]
+        at = at[:, at[0] >= 0]
+        x, y, inside = inputs[at], classes[at].ravel(), (at >= 0).ravel()
+        goes_on = (~begins[at])[:, :, None].astype(np.float32)
+        read, h = w["inputs"][x], h[: at.shape[1]]
+        before, trace = [], []
+        for t in range(len(at)):
+            before.append(h * goes_on[t])
+            trace.append(_step(w, read[t], before[t]))
+            h = trace[t][4]
+        before = np.stack(before)
+        z, r, c, g, states = (np.stack(parts) for parts in zip(*trace))
+        states = states.reshape(-1, HIDDEN)
+        error = np.exp(_log_softmax(w, states))
+        error[np.arange(len(y)), y] -= 1
+        error *= (inside * share)[:, None]
+        back = (error @ w["output"].T).reshape(z.shape)
+        to_c, to_z, to_r = (1 - z) * (1 - c * c), (before - c) * z * (1 - z), g * r * (1 - r)
+        da, dg = np.empty_like(read), np.empty_like(read)
+        carried, state = np.zeros_like(h), np.ascontiguousarray(w["state"].T)
+        for t in range(len(at) - 1, -1, -1):
+            dh = back[t] + carried
+            dc = dh * to_c[t]
+            da[t, :, :HIDDEN], da[t, :, HIDDEN : 2 * HIDDEN], da[t, :, 2 * HIDDEN :] = dh * to_z[t], dc * to_r[t], dc
+            dg[t, :, : 2 * HIDDEN], dg[t, :, 2 * HIDDEN :] = da[t, :, : 2 * HIDDEN], dc * r[t]
+            carried = (dh * z[t] + dg[t] @ state) * goes_on[t]
+        chosen = np.zeros((len(y), len(w["inputs"])), np.float32)
+        chosen[np.arange(len(y)), x.ravel()] = 1
+        grads = {
+            "inputs": chosen.T @ da.reshape(len(y), -1),
+            "state": before.reshape(-1, HIDDEN).T @ dg.reshape(len(y), -1),
+            "output": states.T @ error,
+            "bias": error.sum(axis=0),
+        }
+        steps += 1
+        for k, grad in grads.items():
+            mean[k] += 0.1 * (grad - mean[k])
+            square[k] += 0.01 * (grad * grad - square[k])
+            w[k] -= rate * (mean[k] / (1 - 0.9**steps)) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-6)
+    return w
+
+
+def log_likelihoods(w: dict[str, np.ndarray], classes: np.ndarray, first: np.ndarray, lanes: int = 512, window: int = 32) -> np.ndarray:
+    """Natural log-probability of the class sequence of each text; text i is classes[first[i]:first[i + 1]].
+
+    A text's state starts at zero and is carried over all windows to its end.
+    """
+    place = _strung(first, lanes)
+    inputs, begins = _inputs(classes, first, len(w["bias"]))
     found = np.zeros(len(classes))
-    h = np.zeros((len(strung), HIDDEN), np.float32)
-    for t0 in range(0, steps, window):
+    h = np.zeros((place.shape[1], HIDDEN), np.float32)
+    for t0 in range(0, len(place), window):
         states, tokens = [], []
-        for t in range(t0, min(t0 + window, steps)):
-            active = int(np.searchsorted(-totals, -t, "left"))
-            at = place[t, :active]
-            h = h[:active] * ~begins[at][:, None]
-            h = _step(w, inputs[at], h)[4]
+        for at in place[t0 : t0 + window]:
+            at = at[at >= 0]
+            h = h[: len(at)] * ~begins[at][:, None]
+            h = _step(w, w["inputs"][inputs[at]], h)[4]
             states.append(h)
             tokens.append(at)
         tokens = np.concatenate(tokens)

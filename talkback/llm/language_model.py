@@ -10,8 +10,8 @@ probability, while the recurrent part stays small.
 Word counts cover all training documents and stay distributed.  The words
 most frequent, of a fixed number, are sent to the tasks; counts of others
 are joined.  The recurrent weights are trained by all partitions at once,
-each on its own documents, and averaged after each pass.  A pass takes from
-every training document one run of SPAN tokens, at a place drawn by its id.
+each on its own documents, and averaged after each pass.  A pass reads every
+token of every training document, in order.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ from talkback.llm.sketch import Counters, summed_counters
 from talkback.llm.words import LOWER, prefix_hashes, span_hashes, text_chunks, word_spans
 from talkback.session import materialize, table_path
 
-ENDINGS, CLASSES, SPAN = 1024, 48, 64
+ENDINGS, CLASSES = 1024, 48
 #: Words whose counts are sent to every task: 16 bytes each.
 FREQUENT = 1 << 18
-#: Documents that one trainer learns from between two averages.
-TRAINER_DOCS = 8192
+#: Tokens, about, that one trainer learns from between two averages.
+TRAINER_TOKENS = 1 << 21
 #: Stands for the end of a text among word hashes.
 END = np.uint64(0xE0D0E0D0E0D0E0D0)
 
@@ -56,7 +56,7 @@ def _tokens(column: pa.Array):
 
 
 def _corpus(docs: DataFrame) -> DataFrame:
-    """Rows (word, ending, n) of training counts a task, and rows (span) of endings, one a training document."""
+    """Rows (word, ending, n) of training counts a task, and rows (endings), one a training document."""
 
     def run(batches):
         waiting, held = [], 0
@@ -66,51 +66,44 @@ def _corpus(docs: DataFrame) -> DataFrame:
             endings = np.concatenate([e for _, e in waiting])[at]
             return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(endings.astype(np.int32)), pa.array(n), pa.nulls(len(n), pa.binary())], names)
 
-        names = ["word", "ending", "n", "span"]
+        names = ["word", "ending", "n", "endings"]
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            spans = []
+            texts = []
             for row, words, endings, first in _tokens(batch.column(1)):
                 learn = np.array([not held_out(i) for i in ids[row : row + len(first) - 1]])
                 mask = np.repeat(learn, np.diff(first))
                 waiting.append((words[mask], endings[mask]))
                 held += int(mask.sum())
-                for k in np.flatnonzero(learn):
-                    spare = max(0, int(first[k + 1] - first[k]) - SPAN)
-                    start = first[k] + zlib.crc32(b"span%d" % (ids[row + k] or 0)) % (spare + 1)
-                    spans.append(endings[start : min(start + SPAN, first[k + 1])].astype(np.int16).tobytes())
-            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(spans), t) for t in (pa.int64(), pa.int32(), pa.int64())), pa.array(spans, pa.binary())], names)
+                texts += [endings[first[k] : first[k + 1]].astype(np.int16).tobytes() for k in np.flatnonzero(learn)]
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(texts), t) for t in (pa.int64(), pa.int32(), pa.int64())), pa.array(texts, pa.binary())], names)
             if held > 1 << 22:
                 yield counted()
                 waiting, held = [], 0
         if held:
             yield counted()
 
-    return docs.mapInArrow(run, "word long, ending int, n long, span binary")
+    return docs.mapInArrow(run, "word long, ending int, n long, endings binary")
 
 
-def _spans(batch: pa.RecordBatch) -> np.ndarray:
-    """One row of endings a document, -1 after its end."""
-    rows = np.full((batch.num_rows, SPAN), -1, np.int64)
-    for k, span in enumerate(batch.column(0)):
-        span = np.frombuffer(span.as_buffer(), np.int16)
-        rows[k, : len(span)] = span
-    return rows
+def _endings(batch: pa.RecordBatch) -> np.ndarray:
+    """The endings of all texts of a batch; each text closes with 0, which stands nowhere else."""
+    return np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int16).astype(np.int64)
 
 
-def ending_classes(spans: DataFrame) -> np.ndarray:
+def ending_classes(texts: DataFrame) -> np.ndarray:
     """Class of each ending, by what follows and precedes it; the end of a text is class 0 alone."""
 
     def run(batches):
         pairs = Counters(ENDINGS * ENDINGS)
         for batch in batches:
-            rows = _spans(batch)
-            left, right = rows[:, :-1].ravel(), rows[:, 1:].ravel()
-            pairs.add((left * ENDINGS + right)[right >= 0].astype(np.uint64))
+            endings = _endings(batch)
+            left, right = endings[:-1], endings[1:]
+            pairs.add((left * ENDINGS + right)[left > 0].astype(np.uint64))
         for block, counts in pairs.blocks():
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts], pa.binary())], ["block", "counts"])
 
-    counts = summed_counters(spans.mapInArrow(run, "block int, counts binary"), ENDINGS * ENDINGS).reshape(ENDINGS, ENDINGS) + 0.0
+    counts = summed_counters(texts.mapInArrow(run, "block int, counts binary"), ENDINGS * ENDINGS).reshape(ENDINGS, ENDINGS) + 0.0
     company = np.concatenate((counts, counts.T), axis=1)
     mass = company.sum(axis=1)
     expected = np.outer(mass + 1, company.sum(axis=0) + 1) / (company.sum() + 1)
@@ -129,24 +122,22 @@ def ending_classes(spans: DataFrame) -> np.ndarray:
     return nearest
 
 
-def _trained(spans: DataFrame, classes: np.ndarray, shares: np.ndarray, passes: int) -> dict[str, np.ndarray]:
-    """Weights after ``passes`` passes, each averaged over all trainers by their documents."""
+def _trained(texts: DataFrame, tokens: int, classes: np.ndarray, shares: np.ndarray, passes: int) -> dict[str, np.ndarray]:
+    """Weights after ``passes`` passes over all ``tokens``, each averaged over all trainers by their tokens."""
     weights = gru.initial_weights(shares)
-    n = spans.count()
-    spans = materialize(spans.repartition(max(1, round(n / TRAINER_DOCS))))
+    texts = materialize(texts.repartition(max(1, round(tokens / TRAINER_TOKENS))))
 
     for done in range(passes):
-        shared = spans.sparkSession.sparkContext.broadcast(weights)
+        shared = texts.sparkSession.sparkContext.broadcast(weights)
 
         def run(batches):
-            rows = [_spans(batch) for batch in batches]
-            rows = np.concatenate(rows) if rows else np.zeros((0, SPAN), np.int64)
-            if len(rows):
-                sequences = np.where(rows >= 0, classes[rows], -1)
-                flat = gru.pack(gru.train(shared.value, sequences, rate=0.01 / (1 + done)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(float) * len(rows)), pa.array(np.full(len(flat), len(rows)))], ["at", "value", "docs"])
-
-        parts = spans.mapInArrow(run, "at long, value double, docs long").groupBy("at").agg((F.sum("value") / F.sum("docs")).alias("value"))
+            endings = np.concatenate([np.zeros(0, np.int64), *map(_endings, batches)])
+            if len(endings):
+                first = np.concatenate(([0], np.flatnonzero(endings == 0) + 1))
+                flat = gru.pack(gru.train(shared.value, classes[endings], first, rate=0.01 / (1 + done)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(float) * len(endings)), pa.array(np.full(len(flat), len(endings)))], ["at", "value", "tokens"])
+
+        parts = texts.mapInArrow(run, "at long, value double, tokens long").groupBy("at").agg((F.sum("value") / F.sum("tokens")).alias("value"))
         flat = gru.pack(weights).astype(float)
         for at, value in parts.collect():  # a row a weight
             flat[at] = value
@@ -166,15 +157,15 @@ def document_likelihoods(docs: DataFrame, passes: int = 3) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     corpus = materialize(_corpus(docs))
-    spans = corpus.where("span IS NOT NULL").select("span")
-    counts = materialize(corpus.where("span IS NULL").groupBy("word").agg(F.sum("n").alias("c"), F.first("ending").alias("ending")))
+    texts = corpus.where("endings IS NOT NULL").select("endings")
+    counts = materialize(corpus.where("endings IS NULL").groupBy("word").agg(F.sum("n").alias("c"), F.first("ending").alias("ending")))
     by_ending = counts.groupBy("ending").agg(F.sum("c").alias("n"), F.count("*").alias("v")).collect()
-    classes = ending_classes(spans)
+    classes = ending_classes(texts)
     tokens, distinct = sum(r.n for r in by_ending), sum(r.v for r in by_ending)
     mass = np.ones(CLASSES)  # one place a class for unseen words
     for r in by_ending:
         mass[classes[r.ending]] += r.n + r.v
-    weights = _trained(spans, classes, mass / mass.sum(), passes)
+    weights = _trained(texts, tokens, classes, mass / mass.sum(), passes)
 
     size = F.floor(8 * F.log2("c"))
     total, least = 0, 1000

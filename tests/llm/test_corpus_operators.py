@@ -90,3 +90,11 @@ def test_model_beats_unigrams_on_held_out_texts(spark, odd_documents, no_documen
     assert len(scored) > 20 and sum(r.score for r in scored) > 0.8 * sum(r.base_score for r in scored)
     assert language_model.document_likelihoods(odd_documents).count() == 13
     assert language_model.document_likelihoods(no_documents).count() == 0
+
+
+def test_model_learns_from_all_of_a_few_long_texts(spark):
+    draw = random.Random(5)
+    tongues = [["kara", "molu", "tiso", "kalu", "moso"], ["shend", "grork", "plend", "shork", "grond"]]
+    rows = [(i, " ".join(draw.choice(tongues[i % 2]) for _ in range(4000))) for i in range(40)]
+    scored = language_model.document_likelihoods(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert scored and sum(r.score for r in scored) > 0.75 * sum(r.base_score for r in scored)
