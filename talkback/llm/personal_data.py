@@ -4,8 +4,8 @@ Besides the patterns' matches (email, ip, card, phone), a term can give a
 person away: a name that stands in nearly every signature with one address.
 How much a term reveals of an entity is their pointwise mutual information
 over the corpus, relative to the entity's own information; terms beyond a
-disclosure threshold are spans of kind ``term`` wherever they share a line
-with the entity.
+disclosure threshold are spans of kind ``term`` wherever they stand, as they
+give the entity away in any document.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkback.llm.columns import let
-from talkback.session import table_path
+from talkback.session import materialize, table_path
 
 #: Kinds in the order in which spans at one place are listed.
 KINDS = ["email", "ip", "card", "phone", "term"]
 #: A term reveals an entity from this share of the entity's information on,
-#: if they meet in at least this many different lines.
-DISCLOSURE, CONTEXTS = 0.9, 5
+#: if they meet at least this many times.  Words that meet a rare entity once do
+#: so by chance: as many would if entities were dealt anew over the lines.
+DISCLOSURE, CONTEXTS = 0.9, 2
 
 _DIGITS = "[^0-9]"
 # A match starts where a run of its characters starts or the last match ended (\G);
@@ -99,17 +100,30 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = docs.withColumn("base", pattern_spans(F.col("text"))).withColumn("doc", F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("text")))
     terms = _terms(_entity_lines(found))
-    met = terms.groupBy("entity", "term").agg(F.count("*").alias("both"), F.approx_count_distinct(F.xxhash64("line"), 0.01).alias("lines")).where(F.col("lines") >= contexts)
+    met = terms.groupBy("entity", "term").agg(F.countDistinct("doc", "at").alias("both")).where(F.col("both") >= contexts)
     entities = terms.groupBy("entity").agg(F.countDistinct("doc", "at").alias("of_entity"))
     words = docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("w")).groupBy(F.xxhash64("w").alias("word")).agg(F.count("*").alias("of_term"))
     total = docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1
     scored = met.withColumn("word", F.xxhash64("term")).join(words, "word").join(entities, "entity")
     information = F.log(F.col("both") * F.lit(float(total)) / (F.col("of_entity") * F.col("of_term")))
-    revealing = scored.where(information >= disclosure * F.log(F.lit(float(total)) / F.col("of_entity"))).select("entity", "term")
-    spans = terms.join(revealing, ["entity", "term"], "left_semi").select("doc", F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", F.col("term").alias("value")).alias("span"))
-    spans = spans.groupBy("doc").agg(F.array_sort(F.collect_set("span")).alias("terms"))
+    revealing = materialize(scored.where(information >= disclosure * F.log(F.lit(float(total)) / F.col("of_entity"))).select("term").distinct())  # written first: a small table spares the texts' words a shuffle
+    held = found.select("doc", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("term"))
+    held = held.join(revealing, "term").groupBy("doc").agg(F.collect_set("term").alias("names"))
     none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
-    return found.join(spans, "doc", "left").select("doc_id", "text", "base", F.coalesce("terms", none).alias("terms"))
+    return found.join(held, "doc", "left").select("doc_id", "text", "base", F.when(F.col("names").isNotNull(), _term_spans()).otherwise(none).alias("terms"))
+
+
+def _term_spans() -> Column:
+    """Spans of all words of ``text`` that are among ``names`` and outside the spans ``base``."""
+    none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
+
+    def step(place, word):
+        start, end = place["at"], place["at"] + F.length(word)
+        named = F.array_contains("names", F.lower(word)) & ~F.exists("base", lambda s: (s["start"] < end) & (start < s["end"]))
+        span = F.struct(start.alias("start"), F.lit(KINDS.index("term")).alias("kind"), end.alias("end"), F.lower(word).alias("value"))
+        return F.struct((end + 1).alias("at"), F.when(named, F.concat(place["found"], F.array(span))).otherwise(place["found"]).alias("found"))
+
+    return F.aggregate(F.split("text", r"[\x20\x09-\x0D]"), F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda place: place["found"])
 
 
 def sanitised(found: DataFrame) -> DataFrame:

@@ -89,3 +89,14 @@ def test_terms_that_reveal_an_address_are_found(spark, odd_documents, no_documen
     assert [s.kind for s in rows[50].base] == [1, 3, 2] and not rows[50].terms
     assert personal_data.find_personal_data(odd_documents).count() == 13
     assert personal_data.find_personal_data(no_documents).count() == 0
+
+
+def test_terms_of_one_repeated_signature_are_found_everywhere(spark):
+    # An invented person and address.
+    signature = "Quorra quorra@mail.example"
+    rows = [(i, f"{prose(i, 60)}\n{signature}") for i in range(8)] + [(8, f"{prose(8, 60)}\nquorra wrote this\n{signature}"), (9, prose(9, 60) + " Quorra")]
+    rows += [(10 + i, prose(10 + i, 60)) for i in range(40)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    rows = {r.doc_id: r for r in personal_data.sanitised(found).collect()}
+    assert [len(rows[i].terms) for i in range(11)] == [1] * 8 + [2, 1, 0]
+    assert not any("uorra" in r.clean_text for r in rows.values())
