@@ -100,3 +100,17 @@ def test_terms_of_one_repeated_signature_are_found_everywhere(spark):
     rows = {r.doc_id: r for r in personal_data.sanitised(found).collect()}
     assert [len(rows[i].terms) for i in range(11)] == [1] * 8 + [2, 1, 0]
     assert not any("uorra" in r.clean_text for r in rows.values())
+
+
+def test_complete_licences_and_file_headers_are_known(spark):
+    texts = dict(licences.known_notices()[len(licences.NOTICES) :: 4])
+    assert {"MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"} <= set(texts)
+    rewrapped = " ".join(texts["BSD-3-Clause"].split("\n\n", 2)[2].split()).replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except'
+    gpl = "# A tool.\n#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\nimport os"
+    rows = [*texts.values(), "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n" + rewrapped, header, gpl]
+    want = [*(([name], True) for name in texts), (["BSD-3-Clause", "LicenseRef-all-rights-reserved"], True), (["Apache-2.0"], False), (["GPL-3.0"], False)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = licences.licence_matches(docs, spark.createDataFrame(licences.known_notices(), "licence string, text string"))
+    got = {r.doc_id: (r.licences, r.whole_text) for r in found.collect()}
+    assert got == dict(enumerate(want))
