@@ -14,6 +14,8 @@ reaches a threshold.  No link between different texts is missed:
    are compared by hashed bitmaps: differing bits bound the overlap from
    above, and only pairs that pass reach the exact intersection of sorted
    arrays.
+5. Links lie within classes, so each text's links are counted there: tiles of
+   a class are compared exactly, and only sums leave them.
 
 An n-gram is represented by a 64-bit hash.
 """
@@ -38,6 +40,8 @@ from talkback.session import materialize, table_path
 SKETCH_SIZE = 1 << 20
 #: Most documents of one key that are compared with each other in one group.
 TILE = 1024
+#: Most n-grams, about, of the documents of one class in one tile.
+TILE_GRAMS = 1 << 20
 #: Bitmaps have eight bits a member or more up to this width, and one bit a member or more beyond it.
 WIDE = 4096
 
@@ -53,6 +57,11 @@ def _binary(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
+def _digest(grams: np.ndarray) -> tuple[np.int64, np.int64]:
+    """128 bits that tell sets of one size apart."""
+    return grams.sum(dtype=np.uint64).astype(np.int64), mix(grams ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64).astype(np.int64)
+
+
 def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
     """(doc_id, size, grams) with the sorted hashes as little-endian bytes."""
 
@@ -73,8 +82,7 @@ def _summaries(docs: DataFrame, n: int) -> DataFrame:
             size, d1, d2 = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
             for row, grams in _sets(batch, n):
                 size[row] = len(grams)
-                d1[row] = grams.sum(dtype=np.uint64).astype(np.int64)
-                d2[row] = mix(grams ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64).astype(np.int64)
+                d1[row], d2[row] = _digest(grams)
                 counters.add(grams)
             none = [pa.nulls(batch.num_rows, t) for t in (pa.int32(), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (size, d1, d2)), *none], names)
@@ -232,11 +240,73 @@ def _close_pairs(sizes, classes, maps, right, percent: int) -> tuple[np.ndarray,
     return np.concatenate(rows_i), np.concatenate(rows_j)
 
 
-def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def _partners(sets: list[np.ndarray], copies: np.ndarray, right: np.ndarray | None, percent: int) -> np.ndarray:
+    """Of each set, the copies of all others that are similar to it; with ``right``, of those across that mask."""
+    sizes = np.array([len(s) for s in sets])
+    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    again = flat[1:] == flat[:-1]
+    common = np.concatenate((again, [False])) | np.concatenate(([False], again))
+    column = np.cumsum(np.concatenate(([True], ~again)) & common)[common] - 1
+    owner = owner[common]
+    shared = np.zeros((len(sets), len(sets)), np.float32)  # exact below 2^24
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        start, end = np.searchsorted(column, (at, at + 4096))
+        block = np.zeros((len(sets), int(column[end - 1]) - at + 1), np.float32)
+        block[owner[start:end], column[start:end] - at] = 1
+        shared += block @ block.T
+    shared = shared.astype(np.int64)
+    close = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(close, False)
+    if right is not None:
+        close &= right[:, None] != right
+    return close @ copies
+
+
+def _link_counts(docs: DataFrame, heads: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
+    """(size, d1, d2, n_links): how many other documents each distinct set of ``heads`` links to."""
+    placed = heads.join(classes, heads["head"] == classes["id"]).select("size", "d1", "d2", F.col("head").alias("doc_id"), "copies", "component")
+    groups = placed.groupBy("component").agg(F.count("*").alias("members"), F.sum("size").alias("grams_in_all")).where("members > 1")
+    cells = F.greatest(F.ceil(F.col("members") / TILE), F.ceil(F.col("grams_in_all") / TILE_GRAMS)).cast("int")
+    placed = materialize(placed.join(groups.select("component", cells.alias("cells")), "component"))
+
+    def digested(batches):
+        for batch in batches:
+            digests = [_digest(np.frombuffer(g.as_buffer(), np.uint64)) for g in batch.column("grams")]
+            d1, d2 = (pa.array([int(d[k]) for d in digests], pa.int64()) for k in range(2))
+            yield pa.RecordBatch.from_arrays([*batch.columns, d1, d2], ["doc_id", "size", "grams", "d1", "d2"])
+
+    sets = ngram_sets(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), n)
+    sets = sets.mapInArrow(digested, "doc_id long, size long, grams binary, d1 long, d2 long").join(placed, ["doc_id", "size", "d1", "d2"])
+    sets = sets.withColumn("cell", F.pmod("d1", F.col("cells")).cast("int")).withColumn("other", F.explode(F.expr("sequence(0, cells - 1)")))
+    sets = sets.select("component", F.least("cell", "other").alias("i"), F.greatest("cell", "other").alias("j"), (F.col("cell") > F.col("other")).alias("right"), "size", "d1", "d2", "copies", "grams")
+
+    def count(batches):
+        for table, bounds in sorted_groups(batches, tile):
+            i, j, right, copies, d1, d2 = (np.asarray(table.column(c)) for c in ("i", "j", "right", "copies", "d1", "d2"))
+            grams, rows, found = table.column("grams"), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                # Rows that repeat a document stand here once each, but are in its copies already.
+                own = start + np.unique(np.stack((d1[start:end], d2[start:end])), axis=1, return_index=True)[1]
+                if len(own) > 1:
+                    sets = [np.frombuffer(grams[int(k)].as_buffer(), np.uint64) for k in own]
+                    rows.append(own)
+                    found.append(_partners(sets, copies[own], right[own] if i[start] != j[start] else None, percent))
+            rows = np.concatenate(rows)
+            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(table.column("size"))[rows]), pa.array(d1[rows]), pa.array(d2[rows]), pa.array(np.concatenate(found))], ["size", "d1", "d2", "partners"])
+
+    tile = ["component", "i", "j"]
+    partners = sets.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(count, "size long, d1 long, d2 long, partners long")
+    partners = partners.groupBy("size", "d1", "d2").agg(F.sum("partners").alias("partners"))
+    return heads.join(partners, ["size", "d1", "d2"], "left").select("size", "d1", "d2", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
+
+
+def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """(doc_id, n_shingles, n_links, component_id) of every row of ``docs`` (doc_id, text).
 
-    component_id is the least doc_id reachable over links; n_links counts the
-    links that were needed to find the class, at its distinct texts.  A text
+    component_id is the least doc_id reachable over links; n_links counts all
+    other rows similar enough, and is left out without ``count_links``.  A text
     without words, or null, has no n-grams and is its own class.  Rows that
     repeat a doc_id each count as a text of it, and are returned each; a null
     doc_id takes part in no link.  Other columns are ignored.
@@ -245,7 +315,7 @@ def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     summaries = materialize(_summaries(docs, n))
     own = summaries.where("block IS NULL").drop("block", "counts")
     linkable = own.where("size > 0 AND doc_id IS NOT NULL")
-    heads = linkable.groupBy("size", "d1", "d2").agg(F.min("doc_id").alias("head"))
+    heads = linkable.groupBy("size", "d1", "d2").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))
     keyed = docs.join(heads.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keyed = materialize(_keys(keyed, n, percent, _rarity(summaries)))
 
@@ -264,12 +334,13 @@ def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     same = linkable.join(heads, ["size", "d1", "d2"]).where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     links = materialize(links.union(same).distinct())
-    degree = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
-    classes = connected_components(links).withColumnRenamed("id", "doc_id")
-    return (
-        own.join(classes.join(degree, "doc_id"), "doc_id", "left")
-        .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "doc_id").alias("component_id"))
-    )
+    classes = materialize(connected_components(links))
+    found = own.join(classes, own["doc_id"] == classes["id"], "left").withColumn("component_id", F.coalesce("component", "doc_id"))
+    if not count_links:
+        return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+    counts = _link_counts(docs, heads, classes, n, percent)
+    n_links = F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0)))
+    return found.join(counts, ["size", "d1", "d2"], "left").select("doc_id", F.col("size").alias("n_shingles"), n_links.alias("n_links"), "component_id")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,5 +353,5 @@ def first_of_each_class(docs: DataFrame, n: int = 5, percent: int = 80) -> DataF
 
     Rows that repeat a doc_id, or whose doc_id is null, all stay with it.
     """
-    classes = ngram_classes(docs, n, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    classes = ngram_classes(docs, n, percent, count_links=False).where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(classes, "doc_id", "left_anti")

@@ -98,3 +98,17 @@ def test_model_learns_from_all_of_a_few_long_texts(spark):
     rows = [(i, " ".join(draw.choice(tongues[i % 2]) for _ in range(4000))) for i in range(40)]
     scored = language_model.document_likelihoods(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
     assert scored and sum(r.score for r in scored) > 0.75 * sum(r.base_score for r in scored)
+
+
+def test_links_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE", 16)
+    texts = []
+    for i in range(50):
+        words = prose(1, 200).split()
+        words[4 * i % 200] = words[7 * i % 200] = "other"
+        texts.append(" ".join(words))
+    texts += [texts[3], texts[3], prose(2, 200), prose(2, 200), prose(3, 50)]
+    sets = [_grams(t) for t in texts]
+    want = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 for a in sets]
+    got = {r.doc_id: r.n_links for r in ngram_join.ngram_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(want)) and want[0] > 40
