@@ -1,7 +1,7 @@
 """Removal of lines that repeat earlier lines of the corpus, exactly or nearly.
 
 An exact set-similarity join over lines.  A line's tokens are its distinct
-runs of five words.  Tokens are ordered from rare to frequent, by counters of
+runs of five words, or all its words if there are fewer.  Tokens are ordered from rare to frequent, by counters of
 their hashes over all lines, and lines similar enough share one of the first
 few (the prefix).  Lengths, positions in the order and hashed bitmaps rule
 out most other pairs before Jaccard similarity is computed.  A line goes when
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from talkback.llm.columns import let, run_hashes, words_of
 from talkback.session import materialize, table_path
 
-#: Words of a token; shorter lines are never removed, as they are often list items or brackets.
+#: Words of a token; a shorter line is one token, so it repeats only lines equal to it.
 WORDS = 5
 #: Counters of token frequencies.
 COUNTERS = 1 << 16
@@ -31,12 +31,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, line, digest, tokens) of all lines of WORDS words or more, whatever their case and spacing.
+    """(doc, line, digest, tokens) of all lines with words, whatever their case and spacing.
 
-    Texts are read and hashed here only; the result is written, and short lines leave as it is read.
+    Texts are read and hashed here only; the result is written, and blank lines leave as it is read.
     """
     lines = docs.select("doc", F.posexplode(F.split(F.lower(F.col("text").cast("string")), "\n")).alias("line", "text"))
-    hashed = lambda words: F.when(F.size(words) >= WORDS, F.struct(F.xxhash64(words).alias("digest"), F.array_distinct(run_hashes(words, WORDS)).alias("tokens")))
+    hashed = lambda words: F.when(F.size(words) > 0, F.struct(F.xxhash64(words).alias("digest"), F.array_distinct(run_hashes(words, WORDS)).alias("tokens")))
     return materialize(lines.select("doc", "line", let(words_of(F.col("text")), hashed).alias("hashed"))).where("hashed IS NOT NULL").select("doc", "line", "hashed.*")
 
 
@@ -108,7 +108,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, ...) without lines that repeat an earlier one; every row and column stays.
 
-    Lines of fewer than five words always stay.  Earlier is a smaller doc_id
+    Lines without words always stay.  Earlier is a smaller doc_id
     (null: the smallest), or a line further up; among rows with one id, the
     order is that of a hash of their texts, and equal rows keep the same
     lines.  Whether a line goes does not depend on what else is removed.

@@ -45,7 +45,7 @@ def test_lines_similar_to_an_earlier_one_go(spark, odd_documents, no_documents):
     texts = [f"{first}\nshort line\nkept", f"short line\n{first.upper()}  \nnew words stand in this line", f"{first} more\n{' '.join(prose(9, 40).split())}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert got == {0: texts[0], 1: "short line\nnew words stand in this line", 2: texts[2].split("\n")[1]}
+    assert got == {0: texts[0], 1: "new words stand in this line", 2: texts[2].split("\n")[1]}
     odd = line_dedup.without_repeated_lines(odd_documents)
     assert odd.columns == odd_documents.columns and odd.count() == 13 and odd.where("doc_id = 4 AND text IS NULL").count() == 1
     assert line_dedup.without_repeated_lines(no_documents).count() == 0
@@ -112,3 +112,10 @@ def test_links_are_those_of_all_pairs(spark, monkeypatch):
     want = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 for a in sets]
     got = {r.doc_id: r.n_links for r in ngram_join.ngram_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert got == dict(enumerate(want)) and want[0] > 40
+
+
+def test_short_lines_go_only_when_equal_and_blank_ones_stay(spark):
+    texts = ["All rights reserved.\n\none two three four", "a\n\nall  rights reserved.\none two three five\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "a\n\none two three five\n"}
