@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -78,6 +79,34 @@ def test_licences_by_canonical_form(spark, odd_documents):
     assert licences.licence_matches(odd_documents, notices).count() == 13
 
 
+def plain_spans(text):
+    """Pattern matches (start, kind, end) of a text; digits and parts are checked afterwards."""
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    luhn = lambda number: sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(number))) % 10 == 0
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    ]
+    return sorted((m.start(), k, m.end()) for k, (pattern, valid) in enumerate(kinds) for m in re.finditer(pattern, text) if valid(m[0]))
+
+
+def test_counts_and_places_of_personal_data_match_plain_patterns(spark, scratch_dir):
+    # Invented addresses and numbers, whole and broken.
+    draw = random.Random(8)
+    parts = ["ann@mail.example", "a.b+c@x-y.z.org", "@", "10.0.0.1", "999.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (375) 555-4393", "+12", "12 ", "é😀", "word", "\n", "-", "."]
+    texts = {i: "".join(draw.choice(parts) + draw.choice(["", " ", " "]) for _ in range(draw.randint(0, 12))) for i in range(400)}
+    texts[400] = None
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = personal_data.personal_data_spans(spark, scratch_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id] or "")
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[1] == k for s in spans) for k in range(4)]
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in spans).encode()).hexdigest()
+
+
 def test_terms_that_reveal_an_address_are_found(spark, odd_documents, no_documents):
     # Invented people and addresses.
     signed = [(i, f"{prose(i, 20)}\n{prose(100 + i, 3)} Quorra quorra@mail.example"[:2000]) for i in range(12)]
