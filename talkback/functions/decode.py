@@ -26,6 +26,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 PAYLOAD_FIELDS = ("created_at", "videoTitle", "comment", "videoId")
 
+#: What stands before a number outside all strings, and the number.
+_NEXT_NUMBER = r'''(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
 
 def utf8_text(value: Column | str) -> Column:
     """Binary value as UTF-8 text, invalid bytes replaced by U+FFFD."""
@@ -38,11 +41,8 @@ def decode_comments(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     Columns named in ``keep`` (those present) stay in front.  Extra keys in a
     payload are ignored and a malformed payload gives a row of nulls.
     """
-    # The reader stops at the end of the first object.  Read as the items of an
-    # array, a value counts only if it is one object and nothing else.
-    items = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    data = F.from_json(items, T.ArrayType(schemas.COMMENT_PAYLOAD), STRICT_JSON)
     front = [c for c in keep if c in messages.columns]
+    data = _payload_items(F.col("value").cast("string"))
     # Exploding a one-element array evaluates the parser once per message:
     # filters on decoded fields stay above the generator instead of being
     # pushed down with the parse inlined into them.
@@ -53,6 +53,20 @@ def decode_comments(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     return parsed.select(*front, *[c.alias(f) for f, c in fields.items()])
 
 
+def _payload_items(text: Column) -> Column:
+    """The payloads in ``text`` as an array, which has one item if the text is one object and nothing else."""
+    # The reader stops at the end of the first object.  Read as the items of an array,
+    # only further items or a bracket could follow it; a bracket is no end within an object.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schemas.COMMENT_PAYLOAD), STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v STRUCT<>", STRICT_JSON)
+    items = F.when(~text.rlike(r"\}\s*\]") | field["v"].isNotNull(), items)
+    # The reader writes numbers anew where text is wanted; as strings they keep their characters.
+    quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), schemas.COMMENT_PAYLOAD, STRICT_JSON)
+    kept = lambda item, f: F.when(item[f].rlike("^-?[0-9]"), quoted[f]).otherwise(item[f]) if f != "created_at" else item[f]
+    exact = F.transform(items, lambda item: F.struct(*(kept(item, f.name).alias(f.name) for f in schemas.COMMENT_PAYLOAD)))
+    return F.when(text.rlike(r'"(?:comment|videoTitle|videoId)"\s*:\s*-?[0-9]'), exact).otherwise(items)
+
+
 def _payload_time(value: Column) -> Column:
     """A JSON string as an ISO-8601 time, a JSON number as epoch seconds, anything else as null."""
     kind = F.schema_of_variant(value)

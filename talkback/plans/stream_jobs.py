@@ -10,7 +10,6 @@ format drops columns, the same transformation applied to the bounded table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from talkback import schemas
 from talkback.plans.inputs import COMMENTS_TOPIC, requests, table, topic_source
@@ -110,11 +109,6 @@ def running_video_sentiment(spark: SparkSession, folder: str, state: str | None
     return current.select("videoId", "positive_comments", "negative_comments", "positive_percentage", "negative_percentage")
 
 
-def latest_results(spark: SparkSession, results: str) -> DataFrame:
-    """All stored rows of a result table (every micro-batch)."""
-    return read_result_table(spark, results, schemas.RESULT_ROW).where(F.col("batch_id").isNotNull())
-
-
 CONNECT_FILE_SOURCE_SQL = """SELECT path, line_no,
     '{"schema":{"type":"string","optional":false},"payload":' || CAST(to_json(message) AS VARCHAR) || '}' AS value
 FROM access_log_lines"""

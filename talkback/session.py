@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 #: Version of the layout of job folders; a new layout starts in fresh folders.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def state_root(spark: SparkSession) -> str:
@@ -79,6 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create folder ``path`` and those above it where absent."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file."""
     fs, p = _fs_path(spark, path)
@@ -89,6 +96,26 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that readers see whole or not at all; an existing one is an error."""
+    fs, p = _fs_path(spark, path)
+    hidden = f"{p.getParent()}/.{p.getName()}-{uuid.uuid4().hex}"
+    write_marker(spark, hidden, text)
+    if fs.exists(p) or not fs.rename(_fs_path(spark, hidden)[1], p):
+        raise FileExistsError(path)
+
+
+def publish_dir(spark: SparkSession, source: str, path: str) -> bool:
+    """Rename folder ``source`` to ``path``, which appears whole; False if ``path`` was there already."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        return False
+    fs.mkdirs(p.getParent())
+    if not fs.rename(_fs_path(spark, source)[1], p):
+        raise OSError(f"could not rename {source} to {path}")
+    return True
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read a marker file written by :func:`write_marker`, or None."""
     fs, p = _fs_path(spark, path)
@@ -110,17 +137,32 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files of ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile() and s.getPath().getName()[0] not in "._")
+
+
+def run_only(df) -> None:
+    """Compute ``df`` and keep nothing.
+
+    A micro-batch whose result is stored already must still run when it is
+    retried, so that its stream's state is complete.
+    """
+    df.write.format("noop").mode("overwrite").save()
+
+
 def materialize(df):
     """Write ``df`` once as a Parquet table in the shared folder and return it read back.
 
     This computes ``df`` exactly once (an RDD checkpoint would compute it
     twice unless cached), cuts lineage so a lost executor recomputes nothing
     upstream, and gives later stages a columnar, prunable table with real
-    size statistics.  The tables live under ``talkback/v3/materialized`` in the
+    size statistics.  The tables live under ``talkback/v4/materialized`` in the
     shared folder, where a retention policy may clear old ones.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{state_root(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)

@@ -4,7 +4,7 @@ Each document carries its own id (derived from its topic position), so
 writing the same rows again replaces rather than duplicates them.  An HTTP
 index receives newline-delimited bulk requests from every partition in
 parallel; nothing passes through the driver.  A folder index keeps the
-latest document per id in published snapshots (see :mod:`talkback.sinks.versioned`).
+latest document per id in a keyed table (see :mod:`talkback.sinks.keyed`).
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from talkback.sinks.versioned import read_latest, write_version
+from talkback.sinks.keyed import KeyedTable
 
 #: Index mapping of result documents: the whole-second time and numeric shares.
 RESULT_MAPPING = {
@@ -66,6 +68,24 @@ def create_index(url: str, index: str, mapping: dict = RESULT_MAPPING, timeout:
         raise
 
 
+@dataclass(frozen=True)
+class SearchIndex:
+    """A search index: ``create`` makes it with a mapping if it is absent, ``send`` takes bulk bodies."""
+
+    name: str
+    create: Callable[[str, dict], bool]
+    send: Callable[[str], None]
+
+    def upsert(self, documents: DataFrame) -> None:
+        """Write ``(doc_id, document)`` rows, replacing documents with the same id."""
+        bulk_upsert(documents, self.name, self.send)
+
+
+def http_index(url: str, name: str) -> SearchIndex:
+    """The index ``name`` of the HTTP search service at ``url``."""
+    return SearchIndex(name, lambda index, mapping: create_index(url, index, mapping), HttpBulkTransport(url))
+
+
 def bulk_bodies(rows: Iterable, index: str, batch_size: int) -> Iterable[str]:
     """Newline-delimited bulk bodies of at most ``batch_size`` index actions."""
     lines: list[str] = []
@@ -89,19 +109,22 @@ def bulk_upsert(documents: DataFrame, index: str, transport: Callable[[str], Non
     documents.select("doc_id", "document").foreachPartition(send)
 
 
+def folder_index(path: str) -> KeyedTable:
+    """A folder index: of each ``doc_id`` the document of the last merge that had one."""
+    newest = lambda rows: rows.groupBy("doc_id").agg(F.max(F.struct("merge", "document")).alias("_last")).select("doc_id", "_last.merge", "_last.document")
+    return KeyedTable(path, ("doc_id",), newest)
+
+
 def folder_index_read(spark: SparkSession, path: str) -> DataFrame | None:
     """The current documents of a folder index, or None when it is empty."""
-    return read_latest(spark, path)
+    rows = folder_index(path).read(spark)
+    return rows and rows.select("doc_id", "document")
 
 
-def folder_index_upsert(spark: SparkSession, documents: DataFrame, path: str) -> str:
-    """Merge documents into a folder index by ``doc_id``; returns the new version's folder.
+def folder_index_upsert(spark: SparkSession, documents: DataFrame, path: str) -> list[str]:
+    """Merge documents into a folder index by ``doc_id``; returns the buckets touched.
 
-    New documents replace stored ones with the same id; the merged snapshot
-    is written as a new version and then published, so readers never see a
-    half-written index and nothing stored is deleted.
+    New documents replace stored ones with the same id.
     """
-    docs = documents.select("doc_id", "document").dropDuplicates(["doc_id"])
-    current = folder_index_read(spark, path)
-    merged = docs if current is None else current.join(docs, "doc_id", "left_anti").unionByName(docs)
-    return write_version(merged, path)
+    index = folder_index(path)
+    return index.merge(documents.select("doc_id", "document", F.lit(index.merges(spark)).cast("bigint").alias("merge")))

@@ -23,6 +23,7 @@ def ensure_result_table(spark: SparkSession, path: str, schema: T.StructType, pa
     if name:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY ({partition}) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")  # those written before this catalog knew the table
     return created
 
 

@@ -3,9 +3,10 @@
 Targets are ``kafka://host:port`` (Spark's Kafka sink, one message per row,
 no key) or a folder.  A folder topic stores rows in the Kafka source's
 layout, one sub-folder per topic and micro-batch, so several topics can
-share a folder and readers of one topic skip the others' folders;
-rewriting a batch replaces its folder, so retries do not duplicate
-messages.  Offsets are ``batch_id * 2^33 + row index`` within a writer
+share a folder and readers of one topic skip the others' folders.  A batch
+is written aside and appears by one renaming, and a batch that is there is
+never written again, so a retry repeats no message, not even to a stream that
+has read the batch already.  Offsets are ``batch_id * 2^33 + row index`` within a writer
 partition, which keeps ``(partition, offset)`` unique and increasing for
 the single stream that produces a topic into a folder (several producers
 of one topic need Kafka).
@@ -13,15 +14,25 @@ of one topic need Kafka).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from talkback.sources.topic import KAFKA
+from talkback.session import path_exists, publish_dir, run_only
+from talkback.sources.topic import KAFKA, topic_folder
 
 ROW_BITS = 33
 
 
+def triggered(writer: DataStreamWriter, available_now: bool, every: str | None = None) -> DataStreamWriter:
+    """``writer`` set to end with its input, or else to start a batch ``every`` so often."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=every) if every else writer
+
+
 def topic_rows(df: DataFrame, topic: str, batch_id: int) -> DataFrame:
     """Rows with a ``value`` column in the topic layout of a folder topic."""
     mono = F.monotonically_increasing_id()
@@ -47,19 +58,22 @@ def write_topic_batch(df: DataFrame, target: str, topic: str, batch_id: int) ->
             .save()
         )
         return
-    rows = topic_rows(df, topic, batch_id).withColumn("batch", F.lit(int(batch_id)))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "batch")
-        .parquet(target)
-    )
+    place = f"{topic_folder(target, topic)}/batch={int(batch_id)}"
+    if path_exists(df.sparkSession, place):
+        run_only(df)
+        return
+    aside = f"{target}/_writing/{uuid.uuid4().hex}"
+    topic_rows(df, topic, batch_id).write.parquet(aside)
+    publish_dir(df.sparkSession, aside, place)
 
 
 def write_topic(
-    df: DataFrame, target: str, topic: str, checkpoint: str, available_now: bool = False, name: str | None = None
+    df: DataFrame, target: str, topic: str, checkpoint: str, available_now: bool = False, name: str | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Publish each row's ``value`` (JSON text) as one message without a key."""
+    """Publish each row's ``value`` (JSON text) as one message without a key.
+
+    ``every`` is the trigger interval, by default as fast as batches come.
+    """
     if target.startswith(KAFKA):
         writer = (
             df.select(F.col("value").cast("binary").alias("value"))
@@ -74,5 +88,4 @@ def write_topic(
         )
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return triggered(writer, available_now, every).start()

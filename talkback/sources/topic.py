@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkback import schemas
-from talkback.session import _fs_path
+from talkback.session import _fs_path, path_exists
 
 KAFKA = "kafka://"
 
 
+def topic_folder(source: str, topic: str) -> str:
+    """Where a folder of several topics keeps this one."""
+    return f"{source}/topic={topic}"
+
+
 def _split(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """Folder to stream and an optional file-name glob for a single file."""
     fs, p = _fs_path(spark, source)
@@ -51,8 +56,11 @@ def read_topic(
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
         return reader.load()
-    folder, glob = _split(spark, source)
+    own = topic_folder(source, topic)
+    folder, glob = (own, None) if path_exists(spark, own) else _split(spark, source)
     reader = spark.readStream.schema(schemas.TOPIC_ROW)
+    if folder == own:  # its batches' folders may all be yet to come
+        reader = reader.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

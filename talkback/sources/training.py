@@ -2,7 +2,7 @@
 
 The CSV has a header and nine columns that bind by position, whatever the
 header says.  Bad integers and short rows give nulls rather than failures;
-:func:`talkback.operators.model.split_training_rows` sets such rows aside.
+:func:`talkback.operators.model.rejected_training_rows` lists such rows.
 """
 
 from __future__ import annotations

@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,33 +30,29 @@ from talkback.operators.joins import locate
 from talkback.operators.lexicon import lexicon_scores
 from talkback.operators.requests import drop_transport_fields, keep_post_requests, stamp_ingest_time
 from talkback.schemas import RESULT_ROW
-from talkback.session import path_exists
 from talkback.sinks.files import write_text_lines
+from talkback.sinks.keyed import KeyedTable
 from talkback.sinks.tables import ensure_result_table, write_partition
-from talkback.sinks.topic import write_topic
+from talkback.sinks.topic import triggered, write_topic
 
 #: Time format of published events: ISO-8601 UTC with milliseconds.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer
-
-
 def ingest_events(requests: DataFrame, overwrite: bool = True) -> DataFrame:
     """POST requests only, receive time as ``created_at``, transport fields removed."""
     return drop_transport_fields(stamp_ingest_time(keep_post_requests(requests), overwrite))
 
 
-def event_json(events: DataFrame) -> DataFrame:
+def event_json(events: DataFrame, time_format: str = EVENT_TIME_FORMAT) -> DataFrame:
     """One JSON object per event (null fields omitted) in a ``value`` column."""
-    opts = {"timestampFormat": EVENT_TIME_FORMAT, "timeZone": "UTC"}
+    opts = {"timestampFormat": time_format, "timeZone": "UTC"}
     return events.select(F.to_json(F.struct(*events.columns), opts).alias("value"))
 
 
-def run_ingest_stream(requests: DataFrame, target: str, checkpoint: str, topic: str = "comments", available_now: bool = False) -> StreamingQuery:
+def run_ingest_stream(requests: DataFrame, target: str, checkpoint: str, topic: str = "comments", available_now: bool = False, every: str | None = None) -> StreamingQuery:
     """Publish cleaned request events to the comment topic."""
-    return write_topic(event_json(ingest_events(requests)), target, topic, checkpoint, available_now, "ingest")
+    return write_topic(event_json(ingest_events(requests)), target, topic, checkpoint, available_now, "ingest", every)
 
 
 def shipped_lines(lines: DataFrame, type_tag: str = "nginx") -> DataFrame:
@@ -121,7 +119,7 @@ def run_geo_enrichment(events: DataFrame, lexicon: DataFrame, ranges: DataFrame,
         write_partition(enrich_geo(batch, lexicon, ranges), out, "batch_id", int(batch_id), "json")
 
     writer = events.writeStream.foreachBatch(enrich).option("checkpointLocation", checkpoint)
-    return _trigger(writer.queryName("geo_enrichment"), available_now).start()
+    return triggered(writer.queryName("geo_enrichment"), available_now).start()
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
@@ -129,8 +127,13 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     return decode_comments(messages, keep=("partition", "offset", "timestamp", "value"))
 
 
-def score_batch(batch: DataFrame, model: PipelineModel, batch_id: int, results: str, quarantine: str) -> None:
-    """Score one micro-batch and store it with per-video figures of this batch only."""
+def score_batch(
+    batch: DataFrame, model: PipelineModel, batch_id: int, results: str, quarantine: str, table: str | None = None, deliver: Callable[[DataFrame], None] | None = None
+) -> None:
+    """Score one micro-batch and store it with per-video figures of this batch only.
+
+    See :func:`run_sentiment_stream`.
+    """
     batch = batch.persist()
     try:
         if batch.isEmpty():
@@ -150,7 +153,9 @@ def score_batch(batch: DataFrame, model: PipelineModel, batch_id: int, results:
                 "partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction",
                 "positive_comments", "negative_comments", "positive_percentage", "negative_percentage",
             )
-            write_partition(out.hint("rebalance"), results, "batch_id", int(batch_id))
+            write_partition(out.hint("rebalance"), results, "batch_id", int(batch_id), name=table)
+            if deliver:
+                deliver(out)
         finally:
             counts.unpersist()
             scored.unpersist()
@@ -159,44 +164,62 @@ def score_batch(batch: DataFrame, model: PipelineModel, batch_id: int, results:
 
 
 def run_sentiment_stream(
-    messages: DataFrame, model: PipelineModel, results: str, quarantine: str, checkpoint: str, available_now: bool = False
+    messages: DataFrame,
+    model: PipelineModel,
+    results: str,
+    quarantine: str,
+    checkpoint: str,
+    available_now: bool = False,
+    table: str | None = None,
+    deliver: Callable[[DataFrame], None] | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Score comment messages; store each with its video's counts and shares within its micro-batch.
 
     Messages without a comment go to the quarantine table; those without a
     video are dropped.  An empty batch writes nothing; a retried batch
-    replaces its partition.
+    replaces its partition.  ``table`` names the results in the catalog;
+    ``deliver`` gets the stored rows of each batch, and again those of a
+    retried one; ``every`` is the trigger interval.
     """
     spark = messages.sparkSession
-    ensure_result_table(spark, results, RESULT_ROW)
+    ensure_result_table(spark, results, RESULT_ROW, name=table)
     decoded = decoded_messages(messages)
-    writer = decoded.writeStream.foreachBatch(lambda b, i: score_batch(b, model, i, results, quarantine)).option("checkpointLocation", checkpoint)
-    return _trigger(writer.queryName("sentiment"), available_now).start()
+    writer = decoded.writeStream.foreachBatch(lambda b, i: score_batch(b, model, i, results, quarantine, table, deliver)).option("checkpointLocation", checkpoint)
+    return triggered(writer.queryName("sentiment"), available_now, every).start()
+
+
+def state_table(path: str) -> KeyedTable:
+    """The state table at ``path``: each video's figures as of the last batch that had it."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        figures = [c for c in rows.columns if c not in ("videoId", "batch_id")]
+        last = rows.groupBy("videoId").agg(F.max(F.struct("batch_id", *figures)).alias("_last"))
+        return last.select("videoId", *(f"_last.{c}" for c in ("batch_id", *figures)))
+
+    return KeyedTable(path, ("videoId",), newest)
 
 
 def merge_state(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Add this batch's updated videos to the state table, as a partition that a retry replaces."""
-    write_partition(sentiment_percentages(batch).hint("rebalance"), path, "batch_id", int(batch_id))
+    """Bring this batch's videos up to date in the state table; a retried batch changes nothing."""
+    state_table(path).merge(sentiment_percentages(batch).withColumn("batch_id", F.lit(int(batch_id))), int(batch_id))
 
 
 def run_running_sentiment(messages: DataFrame, model: PipelineModel, state: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep all-time per-video counts and shares while the comment stream is read.
 
     Spark's state store holds the running counts (exactly once across
-    restarts through the checkpoint); each micro-batch adds its updated videos
-    to the state table, from which the newest row of each counts.
+    restarts through the checkpoint); each micro-batch brings its videos up to
+    date in the state table.
     """
     rows = decoded_messages(messages).where(F.col("comment").isNotNull() & F.col("videoId").isNotNull())
     scored = sentiment.score(model, rows.select("videoId", "comment"))
     counts = aggregates.video_counts(scored)
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: merge_state(b, i, state)).option("checkpointLocation", checkpoint)
-    return _trigger(writer.queryName("running_sentiment"), available_now).start()
+    return triggered(writer.queryName("running_sentiment"), available_now).start()
 
 
-def read_state(spark, path: str, key: str = "videoId") -> DataFrame | None:
-    """Each video's newest row of a state table, or None before the first batch."""
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.parquet(path)
-    newest = F.max_by(F.struct(*[c for c in rows.columns if c not in (key, "batch_id")]), "batch_id").alias("_row")
-    return rows.groupBy(key).agg(newest).select(key, "_row.*")
+def read_state(spark, path: str) -> DataFrame | None:
+    """Each video's current figures, or None before the first batch."""
+    rows = state_table(path).read(spark)
+    return rows and rows.drop("batch_id")

@@ -48,6 +48,22 @@ def test_malformed_values_decode_to_all_nulls(spark):
         assert (r.created_at, r.videoTitle, r.comment, r.videoId) == (None, None, None, None)
 
 
+def test_text_after_a_bracket_is_no_part_of_a_value(spark):
+    # Deliberately broken payloads, made up for the test, and two good ones.
+    values = ['{"comment": "x"}] junk', '{"comment": "x"}] {}', '{"comment": "x"}]}', '{"comment": "x"}][{"comment": "y"}', '{"comment": "x}]", "t": [{"a": 1}]}', ' {"comment": "x"} ']
+    rows = decode_comments(_messages(spark, values)).orderBy("offset").collect()
+    assert [r.comment for r in rows] == [None, None, None, None, "x}]", "x"]
+
+
+def test_numbers_keep_their_characters(spark):
+    values = ["1.50", "100000000.0", "0.00001", "-0.10", "1e5", "12345678901234567890123", '"1.50"', "01", "1."]
+    texts = [f'{{"a": [7, "\\"comment\\": 3"], "comment": {v}, "videoId": {v}, "created_at": 1772323200.0}}' for v in values]
+    rows = decode_comments(_messages(spark, texts)).orderBy("offset").collect()
+    want = [*values[:6], "1.50", None, None]
+    assert [r.comment for r in rows] == want and [r.videoId for r in rows] == want
+    assert {r.created_at for r in rows[:7]} == {dt.datetime(2026, 3, 1)}
+
+
 def test_parse_iso_time(spark):
     df = spark.createDataFrame([("2026-03-27T00:27:13Z",), ("2026-03-27T02:27:13.5+02:00",), ("garbage",), (None,)], "t STRING")
     got = [r.p for r in df.select(parse_iso_time("t").alias("p")).collect()]

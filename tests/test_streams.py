@@ -263,7 +263,7 @@ def test_state_table_grows_by_changed_videos_only(spark, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     schema = "videoId STRING, positive_comments BIGINT, negative_comments BIGINT"
     jobs.merge_state(spark.createDataFrame([("a", 1, 0), ("b", 1, 1)], schema), 0, state)
-    for _ in range(2):  # a retry replaces the batch
+    for _ in range(2):  # a retry changes nothing
         jobs.merge_state(spark.createDataFrame([("a", 2, 2)], schema), 1, state)
-    assert spark.read.parquet(state).where("batch_id = 1").count() == 1
+    assert spark.read.parquet(f"{state}/parts").where("batch_id = 1").count() == 1
     assert {r.videoId: r.positive_percentage for r in jobs.read_state(spark, state).collect()} == {"a": 50.0, "b": 50.0}
