@@ -68,27 +68,28 @@ def sentiment_pipeline(
     num_features: int = NUM_FEATURES,
     min_doc_freq: int = MIN_DOC_FREQ,
     stop: list[str] | None = None,
+    reg_param: float = 0.0,
 ) -> Pipeline:
-    """The five stages, unfitted."""
+    """The five stages, unfitted; ``reg_param`` penalises large coefficients."""
     return Pipeline(
         stages=[
             tokenizer(text, "words"),
             stop_word_remover("words", "filtered_words", stop),
             hashing_tf("filtered_words", "tf", num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
-            LogisticRegression(featuresCol="features", labelCol=label),
+            LogisticRegression(featuresCol="features", labelCol=label, regParam=reg_param),
         ]
     )
 
 
-def fit_classifier(features: DataFrame, label: str = LABEL, features_col: str = "features"):
-    """Logistic regression with Spark's defaults on an already featurised table."""
-    return LogisticRegression(featuresCol=features_col, labelCol=label).fit(features)
+def fit_classifier(features: DataFrame, label: str = LABEL, features_col: str = "features", reg_param: float = 0.0):
+    """The model's last stage, fitted on an already featurised table."""
+    return LogisticRegression(featuresCol=features_col, labelCol=label, regParam=reg_param).fit(features)
 
 
-def select_scored(df: DataFrame) -> DataFrame:
-    """Keep ``created_at``, ``videoTitle``, ``videoId``, ``comment`` and ``prediction``."""
-    return df.select("created_at", "videoTitle", "videoId", "comment", "prediction")
+def select_scored(df: DataFrame, *keys: str) -> DataFrame:
+    """Keep ``keys``, ``created_at``, ``videoTitle``, ``videoId``, ``comment`` and ``prediction``."""
+    return df.select(*keys, "created_at", "videoTitle", "videoId", "comment", "prediction")
 
 
 def fit_sentiment_model(posts: DataFrame, **params) -> PipelineModel:

@@ -12,8 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from talkback import schemas
+from talkback.operators import aggregates, trending
+from talkback.operators import model as sentiment
 from talkback.operators.versions import current_comments
-from talkback.plans.inputs import COMMENTS_TOPIC, topic_source
+from talkback.plans.inputs import COMMENTS_TOPIC, charts, topic_source
 from talkback.plans.model_jobs import result_documents, sentiment_model
 from talkback.session import job_dir, make_dir, table_path, use_utc
 from talkback.sinks.search import RESULT_MAPPING, SearchIndex, folder_index_upsert
@@ -55,6 +57,16 @@ SELECT item.id AS comment_id, videoId, item.snippet.topLevelComment.snippet.publ
     first_seen, last_seen FROM c WHERE age = 1"""
 
 
+def trending_video_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per charted video: how widely it trended, how its views grew and how its commenters felt.
+
+    Each comment counts once, by its newest version.
+    """
+    comments = latest_comment_versions(spark, folder).where("comment IS NOT NULL AND videoId IS NOT NULL")
+    counts = aggregates.video_counts(sentiment.score(sentiment_model(spark, folder), comments.select("videoId", "comment")))
+    return trending.with_comment_figures(trending.charted_videos(charts(spark, folder)), counts)
+
+
 def windowed_video_sentiment(spark: SparkSession, folder: str, minutes: int = 15, lateness: str = "24 hours", path: str | None = None) -> DataFrame:
     """Positive and negative comments per video and window of ``minutes``, kept while the comment stream is read."""
     use_utc(spark)

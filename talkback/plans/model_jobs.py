@@ -9,7 +9,7 @@ the rows are read twice (for the counts and for the rows themselves).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from talkback.functions.decode import format_created_at
 from talkback.functions.jsonfmt import to_json_documents
-from talkback.operators import aggregates, features, harvest
+from talkback.operators import aggregates, features, harvest, validation
 from talkback.operators import model as sentiment
 from talkback.operators.recent import recent_rows
 from talkback.plans.inputs import charts, decoded_comments, threads, training_posts, with_text
@@ -91,6 +91,22 @@ def model_accuracy(spark: SparkSession, folder: str, labelled: DataFrame | None
     return sentiment.accuracy(model, labelled if labelled is not None else sentiment.training_rows(posts))
 
 
+def cross_validate_sentiment_model(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """Per fold of the labelled posts, how well a model fitted on the others labels it."""
+    return validation.cross_validate(training_posts(spark, folder), folds)
+
+
+def tune_sentiment_model(spark: SparkSession, folder: str, penalties: Sequence[float] = (0.0, 0.01, 0.1, 1.0), folds: int = 5) -> DataFrame:
+    """The accuracy of each penalty on posts not fitted on; the best one's model is saved beside the default.
+
+    :func:`talkback.operators.model.saved_or_fitted_model` finds it by ``reg_param``.
+    """
+    posts = training_posts(spark, folder)
+    found = validation.penalty_accuracies(posts, penalties, folds)
+    sentiment.saved_or_fitted_model(spark, posts, reg_param=next(p for p, _, chosen in found if chosen))
+    return spark.createDataFrame(found, "penalty DOUBLE, accuracy DOUBLE, chosen BOOLEAN")
+
+
 def score_comments_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every decoded comment with text, scored: positive probability and prediction."""
     rows = with_text(decoded_comments(spark, folder))
@@ -102,8 +118,7 @@ def scored_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Scored comment messages with text and video, time formatted."""
     rows = with_text(decoded_comments(spark, folder)).where(F.col("videoId").isNotNull())
     rows = rows.withColumn("created_at", format_created_at("created_at"))
-    scored = sentiment.score(sentiment_model(spark, folder), rows)
-    return scored.select("partition", "offset", "videoId", "created_at", "videoTitle", "comment", "prediction")
+    return sentiment.select_scored(sentiment.score(sentiment_model(spark, folder), rows), "partition", "offset")
 
 
 def backfill_video_sentiment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkback.functions.decode import decode_comments, format_created_at, utf8_text
-from talkback.operators import aggregates, features
+from talkback.operators import aggregates, features, keywords
 from talkback.operators.lexicon import lexicon_scores
 from talkback.operators.recent import recent_rows
 from talkback.plans.inputs import comment_messages, decoded_comments, table, with_text
@@ -158,6 +158,11 @@ SELECT term, comments, CAST(row_number() OVER (ORDER BY comments DESC, term) AS
 FROM counts QUALIFY rank <= 100"""
 
 
+def video_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each video's comments apart from those of other videos."""
+    return keywords.video_keywords(decoded_comments(spark, folder), k)
+
+
 def recent_term_counts(spark: SparkSession, folder: str, now=None, minutes: int = 15, k: int | None = None) -> DataFrame:
     """Word counts over the last ``minutes`` of comments, for the live word panel."""
     recent = recent_rows(decoded_comments(spark, folder), now, minutes)
