@@ -21,6 +21,7 @@ from talkback.session import job_dir, make_dir, table_path, use_utc
 from talkback.sinks.search import RESULT_MAPPING, SearchIndex, folder_index_upsert
 from talkback.sinks.tables import read_result_table
 from talkback.sources.files import read_request_stream, read_table_stream
+from talkback.sources.live_log import read_live_logs
 from talkback.sources.topic import KAFKA, read_topic, replay_topic, topic_folder
 from talkback.streaming import jobs, live
 from talkback.streaming.runner import run_until_done
@@ -132,3 +133,18 @@ def serve_live_sentiment(spark: SparkSession, folder: str, **options) -> DataFra
         "batch_id", "created_at", "videoId", "videoTitle", "comment", "prediction",
         "positive_comments", "negative_comments", "positive_percentage", "negative_percentage",
     )
+
+
+def log_service(spark: SparkSession, root: str, base: str, topic: str | None = None, pattern: str | None = None, every: str | None = None) -> live.ChainedStreams:
+    """Follow the live access logs under the folder ``root`` and publish each finished line once.
+
+    The lines are also stored under ``base``; see :func:`followed_lines`.
+    """
+    lines = lambda: read_live_logs(spark, root, f"{base.removeprefix('file:')}/ledger.json", pattern=pattern)
+    start = lambda to_end: live.run_log_following(lines(), topic or f"{base}/topic", f"{base}/lines", f"{base}/checkpoint", available_now=to_end, every=every)
+    return live.ChainedStreams([start], runs=2)
+
+
+def followed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines that :func:`log_service` has read, with their places in their logs."""
+    return spark.read.schema(live.FOLLOWED_LINE).parquet(f"{base}/lines").select("log", "position", "message", "type")

@@ -3,6 +3,7 @@
 * each posted comment published once, however often it is posted;
 * harvested comments merged into a table of their newest versions;
 * sentiment counts per video and window of time;
+* live log files followed as they grow and rotate;
 * the live service: publishing and scoring as two chained streams.
 """
 
@@ -21,12 +22,14 @@ from talkback.operators import model as sentiment
 from talkback.operators.requests import keep_post_requests
 from talkback.operators.versions import comment_copies, newest_copies
 from talkback.sinks.keyed import KeyedTable
-from talkback.sinks.topic import triggered, write_topic
+from talkback.sinks.tables import write_partition
+from talkback.sinks.topic import triggered, write_topic, write_topic_batch
 from talkback.streaming.jobs import decoded_messages, event_json
 from talkback.streaming.runner import run_until_done
 
 #: Times of comments that are published once, to the microsecond.
 EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+FOLLOWED_LINE = "log STRING, position BIGINT, message STRING, type STRING, batch_id BIGINT"
 RECORDED_COMMENT = "videoId STRING, published_at STRING, comment STRING, created_at TIMESTAMP, videoTitle STRING"
 
 
@@ -115,16 +118,19 @@ class ChainedStreams:
 
     ``starts`` are functions that start a stream, told whether it ends with its
     input.  Each keeps its own checkpoint, so the chain resumes where it stopped.
+    Some sources end a run with the batch in which the last run was stopped;
+    with these it takes two ``runs`` to reach the end.
     """
 
-    def __init__(self, starts: Sequence[Callable[[bool], StreamingQuery]]) -> None:
-        self.starts = starts
+    def __init__(self, starts: Sequence[Callable[[bool], StreamingQuery]], runs: int = 1) -> None:
+        self.starts, self.runs = starts, runs
         self.queries: list[StreamingQuery] = []
 
     def run_to_end(self) -> None:
         """Run every stream to the end of its input, in order."""
         for start in self.starts:
-            run_until_done(start(True))
+            for _ in range(self.runs):
+                run_until_done(start(True))
 
     def start(self) -> ChainedStreams:
         """Start all streams, to run until :meth:`stop`."""
@@ -154,3 +160,17 @@ class ChainedStreams:
         """Stop all streams, the first one first."""
         for q in self.queries:
             q.stop()
+
+
+def run_log_following(lines: DataFrame, target: str, table: str, checkpoint: str, type_tag: str = "nginx", available_now: bool = False, every: str | None = None) -> StreamingQuery:
+    """Publish each finished line of live logs to the access-log topic, and store it with its place in the log.
+
+    ``lines`` come from :func:`talkback.sources.live_log.read_live_logs`.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_partition(batch.withColumn("type", F.lit(type_tag)), table, "batch_id", int(batch_id))
+        stored = batch.sparkSession.read.schema(FOLLOWED_LINE).parquet(table).where(F.col("batch_id") == int(batch_id))  # the logs are read once
+        write_topic_batch(stored.select(F.to_json(F.struct("message", "type", F.col("log").alias("path"))).alias("value")), target, "access_log", batch_id)
+
+    return triggered(lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).queryName("follow_logs"), available_now, every).start()
