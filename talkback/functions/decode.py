@@ -26,8 +26,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 PAYLOAD_FIELDS = ("created_at", "videoTitle", "comment", "videoId")
 
-#: What stands before a number outside all strings, and the number.
-_NEXT_NUMBER = r'''(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+#: A text field's key and the number that is its value.  Quotes within strings are escaped, so keys stand outside.
+_TEXT_NUMBER = r'''("(?:comment|videoTitle|videoId)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'''
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -55,16 +55,13 @@ def decode_comments(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
 
 def _payload_items(text: Column) -> Column:
     """The payloads in ``text`` as an array, which has one item if the text is one object and nothing else."""
+    # The reader writes numbers anew where text is wanted; as strings they keep their characters.
+    exact = F.regexp_replace(text, _TEXT_NUMBER, '$1"$2"')
     # The reader stops at the end of the first object.  Read as the items of an array,
     # only further items or a bracket could follow it; a bracket is no end within an object.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schemas.COMMENT_PAYLOAD), STRICT_JSON)
-    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v STRUCT<>", STRICT_JSON)
-    items = F.when(~text.rlike(r"\}\s*\]") | field["v"].isNotNull(), items)
-    # The reader writes numbers anew where text is wanted; as strings they keep their characters.
-    quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), schemas.COMMENT_PAYLOAD, STRICT_JSON)
-    kept = lambda item, f: F.when(item[f].rlike("^-?[0-9]"), quoted[f]).otherwise(item[f]) if f != "created_at" else item[f]
-    exact = F.transform(items, lambda item: F.struct(*(kept(item, f.name).alias(f.name) for f in schemas.COMMENT_PAYLOAD)))
-    return F.when(text.rlike(r'"(?:comment|videoTitle|videoId)"\s*:\s*-?[0-9]'), exact).otherwise(items)
+    items = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), T.ArrayType(schemas.COMMENT_PAYLOAD), STRICT_JSON)
+    within = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(~text.rlike(r"\}\s*\]") | within.isNotNull(), items)
 
 
 def _payload_time(value: Column) -> Column:
