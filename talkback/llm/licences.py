@@ -9,6 +9,7 @@ and appendix, the standard headers of files, and notices of one line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,6 +75,17 @@ def canonical(text: Column) -> Column:
     return F.trim(F.regexp_replace(plain, " +", " "))
 
 
+def _may_match(known: DataFrame) -> Callable[[Column], Column]:
+    """A cheap test that every text with a canonical form in ``known`` passes.
+
+    The usual notices have a form of "licence", "reserved", "redistribution" or
+    "cc", and canonical forms get none of these from texts without them.
+    """
+    if known.where(~F.col("form").rlike(r"licens|reserved|redistribution|\bcc\b")).isEmpty():
+        return lambda text: F.lower(text).rlike(r"licen[cs]|reserved|redistribution|commons|(?<![\p{L}\p{N}])cc(?![\p{L}\p{N}])")
+    return lambda text: text.isNotNull()
+
+
 def licence_matches(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """(doc_id, whole_text, licences, n_lines) of every row of ``docs`` (doc_id, text).
 
@@ -84,6 +96,7 @@ def licence_matches(docs: DataFrame, notices: DataFrame) -> DataFrame:
     identifier counts.  Other columns are ignored.
     """
     known = notices.select("licence", canonical(F.col("text")).alias("form")).where("form <> ''")
+    may_match = _may_match(known)
     known = known.groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence").alias("licence"), F.max(F.length("form")).alias("length"))
     longest = known.agg(F.max("length")).first()[0] or 0
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
@@ -91,8 +104,10 @@ def licence_matches(docs: DataFrame, notices: DataFrame) -> DataFrame:
     # The whole text has number 0, its lines follow, then its paragraphs of several lines.
     lines = F.split("text", "\n")
     paragraphs = F.filter(F.split("text", r"\n[^\p{L}\p{N}\n]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    units = docs.select("doc_id", "row", F.size(lines).alias("last_line"), F.posexplode(F.concat(F.array(whole), lines, paragraphs)).alias("number", "unit"))
-    forms = units.withColumn("form", canonical(F.col("unit"))).select("doc_id", "row", "number", "last_line", F.when(F.length("form").between(1, longest), F.sha2("form", 256)).alias("digest"))
+    docs = docs.withColumn("some", may_match(F.col("text")))
+    units = F.when(F.col("some"), F.concat(F.array(whole), lines, paragraphs))
+    units = docs.select("doc_id", "row", F.when(F.col("some"), F.size(lines)).alias("last_line"), F.posexplode_outer(units).alias("number", "unit"))
+    forms = units.withColumn("form", F.when(may_match(F.col("unit")), canonical(F.col("unit")))).select("doc_id", "row", "number", "last_line", F.when(F.length("form").between(1, longest), F.sha2("form", 256)).alias("digest"))
     found = forms.join(known, "digest", "left")
     lines = F.count(F.when(F.col("number").between(1, F.col("last_line")) & F.col("licence").isNotNull(), 1))
     return found.groupBy("row").agg(
