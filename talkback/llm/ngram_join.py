@@ -11,9 +11,9 @@ reaches a threshold.  No link between different texts is missed:
    which joins groups of near copies in one step per member.
 4. Keys whose documents still lie in different classes are cut into tiles of
    bounded numbers of documents ordered by size.  Tiles of compatible sizes
-   are compared by hashed bitmaps: differing bits bound the overlap from
-   above, and only pairs that pass reach the exact intersection of sorted
-   arrays.
+   are compared by hashed bitmaps, folded to few bits a member: differing
+   bits bound the overlap from above.  Pairs that pass are compared by whole
+   bitmaps, and what is left by exact intersection of sorted arrays.
 5. Links lie within classes, so each text's links are counted there: tiles of
    a class are compared exactly, and only sums leave them.
 
@@ -44,6 +44,8 @@ TILE = 1024
 TILE_GRAMS = 1 << 20
 #: Bitmaps have eight bits a member or more up to this width, and one bit a member or more beyond it.
 WIDE = 4096
+#: Least width to which bitmaps are folded for the comparison within keys.
+OUTLINE = 512
 
 
 def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -110,8 +112,14 @@ def _bitmap(grams: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
+def _outline(bitmap: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap folded to OUTLINE bits, or two to four a member if those are more: light to send, and enough to tell most sets apart."""
+    width = max(OUTLINE, 2 << int(size).bit_length()) // 8
+    return np.bitwise_or.reduce(bitmap.reshape(-1, width)) if len(bitmap) > width else bitmap
+
+
 def _keys(docs: DataFrame, n: int, percent: int, rarity: np.ndarray) -> DataFrame:
-    """(doc_id, size, keys, bitmap): the rarest n-grams by which similar sets meet."""
+    """(doc_id, size, keys, bitmap, outline): the rarest n-grams by which similar sets meet."""
     ranks = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches):
@@ -125,9 +133,9 @@ def _keys(docs: DataFrame, n: int, percent: int, rarity: np.ndarray) -> DataFram
                 bitmaps.append(_bitmap(grams))
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), _binary(bitmaps)], ["doc_id", "size", "keys", "bitmap"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), _binary(bitmaps), _binary(list(map(_outline, bitmaps, sizes)))], ["doc_id", "size", "keys", "bitmap", "outline"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, keys array<long>, bitmap binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, keys array<long>, bitmap binary, outline binary")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -328,9 +336,9 @@ def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80, count_links: b
 
     labelled = met.join(classes, met["doc_id"] == classes["id"], "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("key")
-    contested = labelled.join(mixed, "key", "left_semi").join(keyed.select("doc_id", "size", "bitmap"), "doc_id")
+    contested = labelled.join(mixed, "key", "left_semi").join(keyed.select("doc_id", "size", F.col("outline").alias("bitmap")), "doc_id")
     rest = _tile_pairs(contested, percent).join(stars, ["a", "b"], "left_anti")
-    links = links.union(_verified(materialize(rest), docs, n, percent))
+    links = links.union(_verified(materialize(_possible(rest, keyed, percent)), docs, n, percent))
 
     same = linkable.join(heads, ["size", "d1", "d2"]).where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     links = materialize(links.union(same).distinct())
