@@ -70,15 +70,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc, lines) with the numbers, from 0, of the lines to remove from each document of ``docs`` (doc, text)."""
     lines = _lines(docs)
     size = F.size("tokens")
+    places = lines.select(F.struct("doc", "line").alias("place"), "digest")
     keys = lines.select("digest", F.struct("doc", "line").alias("place"), size.alias("n"), F.slice(_ranked_tokens(lines), 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("keys"))
-    keys = materialize(keys)
-    places = keys.select("place", "digest")
     # Equal lines are one class, at its first place.
     classes = materialize(keys.groupBy("digest").agg(F.min("place").alias("place"), F.first("n").alias("n"), F.first("keys").alias("keys")))
 
-    postings = classes.select("digest", "place", "n", F.posexplode("keys").alias("at", "key"))
-    shared = postings.groupBy("key").agg(F.min("place").alias("head"), F.count("*").alias("lines")).where("lines > 1")
-    met = materialize(postings.join(shared, "key"))
+    # Most keys are of one line only, so postings carry no more than it takes to find the others.
+    postings = classes.select("digest", F.posexplode("keys").alias("at", "key"))
+    shared = postings.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
+    met = materialize(postings.join(shared, "key", "left_semi")).join(classes.select("digest", "place", "n"), "digest")
+    met = materialize(met.join(met.groupBy("key").agg(F.min("place").alias("head")), "key"))
     firsts = met.select("digest", F.col("place.doc").alias("doc"), F.col("place.line").alias("line")).distinct()
     sets = materialize(lines.join(firsts, ["digest", "doc", "line"], "left_semi").dropDuplicates(["digest"]).select("digest", "tokens", _bitmap().alias("bits")))
     met = met.join(sets.select("digest", "bits"), "digest")
