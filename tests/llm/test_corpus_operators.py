@@ -119,3 +119,22 @@ def test_short_lines_go_only_when_equal_and_blank_ones_stay(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert got == {0: texts[0], 1: "a\n\none two three five\n"}
+
+
+def test_removed_lines_are_those_like_any_earlier_line(spark):
+    draw, texts = random.Random(6), []
+    for seed in range(12):
+        words = prose(seed, 90).split()
+        lines = []
+        for _ in range(8):
+            words = [w if draw.random() > 0.012 else "x" + w for w in words]  # each copy drifts from the one before
+            lines.append(" ".join(words[: draw.choice((90, 85, 60, 5, 4))]))
+        texts.append("\n".join(lines))
+    places = [(doc, k, _grams(line)) for doc, text in enumerate(texts) for k, line in enumerate(text.split("\n"))]
+    want = {doc: [] for doc in range(len(texts))}
+    for at, (doc, k, x) in enumerate(places):
+        if any(100 * len(x & y) >= 80 * len(x | y) for _, _, y in places[:at]):
+            want[doc].append(k)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc.id: r.lines for r in line_dedup.repeated_lines(line_dedup._keyed(docs)).collect()}
+    assert got == {doc: lines for doc, lines in want.items() if lines} and 20 < sum(map(len, want.values())) < 90
