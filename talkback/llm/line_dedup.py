@@ -189,13 +189,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Of keys with the same lines, one is enough.
     keys = met.groupBy("key").agg(F.count("*").alias("lines"), F.bit_xor(F.xxhash64("digest")).alias("all"))
-    met = met.join(keys.groupBy("lines", "all").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+    met = materialize(met.join(keys.groupBy("lines", "all").agg(F.min("key").alias("key")).select("key", "lines"), "key"))
     # Equal lines are one class, at its first place.
     bits = [f"b{k}" for k in range(BITMAP)]
     classes = lines.join(met.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("n", *bits)))
     classes = materialize(classes)
     met = materialize(met.join(classes, "digest"))
-    met = met.join(met.groupBy("key").agg(F.min("place").alias("head")), "key")
 
     # Tokens before the shared one, itself and those after it bound the overlap, and so do differing bits.
     bound = "least(x.at, y.at) + least(x.n - x.at, y.n - y.at)"
@@ -207,17 +206,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
     # Most lines with a near copy are like the first line of some key; only others meet all earlier ones.
-    heads = met.where("place = head")
-    pairs = met.alias("x").join(heads.alias("y"), "key").where(fits).select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")).distinct()
-    pairs = materialize(pairs)
+    heads = met.groupBy("key").agg(F.min(F.struct("place", "digest", "at", "n", *bits)).alias("y"))
+    pairs = materialize(met.alias("x").join(heads, "key").where(fits).select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")).distinct())
     gone = materialize(_similar(pairs, classes, docs, percent).select(F.col("later").alias("digest")).distinct())
-    rest = met.where("place > head").join(gone, "digest", "left_anti")
-    more = rest.alias("x").join(met.alias("y"), "key").where(fits).select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")).distinct()
+    many = met.where("lines > 2")
+    more = many.join(gone, "digest", "left_anti").alias("x").join(many.alias("y"), "key").where(fits).select(F.col("x.digest").alias("later"), F.col("y.digest").alias("earlier")).distinct()
     more = materialize(more.join(pairs, ["later", "earlier"], "left_anti"))
-    gone = gone.union(_similar(more, classes, docs, percent).select("later")).distinct().withColumn("near", F.lit(True))
+    gone = gone.union(_similar(more, classes, docs, percent).select("later")).distinct().select("digest", F.lit(True).alias("near"))
 
-    first = lines.groupBy("digest").agg(F.min("place").alias("first"))
-    removed = lines.select("digest", "place").join(first, "digest").join(gone, "digest", "left").where("near IS NOT NULL OR place > first").select("place.*")
+    # Written first: if few lines repeat, this small table spares all lines a shuffle.
+    copied = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1").select("digest", "first")
+    verdict = materialize(copied.join(gone, "digest", "full"))
+    removed = lines.select("digest", "place").join(verdict, "digest").where("near IS NOT NULL OR place > first").select("place.*")
     return removed.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
