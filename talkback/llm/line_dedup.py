@@ -32,7 +32,7 @@ WORDS = 5
 #: Counters of token frequencies.
 COUNTERS = 1 << 16
 #: 64-bit words of the bitmap of a line's tokens.
-BITMAP = 4
+BITMAP = 8
 #: Low bits of a posting's key that hold the token's position; the last value stands for all from there on.
 POSITION_BITS = 16
 FAR = (1 << POSITION_BITS) - 1
