@@ -224,7 +224,7 @@ def document_likelihoods(docs: DataFrame, passes: int = 3) -> DataFrame:
     )
 
 
-def _gathered(batches, size: int = 1 << 24):
+def _gathered(batches, size: int = 1 << 22):
     """Batches joined up to about ``size`` bytes, so that many texts are scored side by side."""
     waiting, held = [], 0
     for batch in batches:
