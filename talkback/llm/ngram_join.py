@@ -6,7 +6,8 @@ reaches a threshold.  No link between different texts is missed:
 1. Equal sets are folded into the document with the least id.
 2. Each set's n-grams are ordered from rare to frequent by a count sketch of
    the whole corpus.  Sets similar enough share an n-gram among the first
-   ``size - ceil(threshold * size) + 1``, so only these are keys.
+   ``size - ceil(threshold * size) + 1``, so only these are keys.  Of keys with
+   the same documents one is enough.
 3. Within a key, every set is first compared with the key's least document,
    which joins groups of near copies in one step per member.
 4. Keys whose documents still lie in different classes are cut into tiles of
@@ -55,6 +56,11 @@ def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, np.ndarray]]:
             yield row + i, np.unique(shingles(hashes[first[i] : first[i + 1]], n))
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The batches cut into few rows each, so that little is held beside them."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def _binary(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
@@ -68,7 +74,7 @@ def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
     """(doc_id, size, grams) with the sorted hashes as little-endian bytes."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _pieces(batches):
             found = [s for _, s in _sets(batch, n)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in found], pa.int64()), _binary(found)], ["doc_id", "size", "grams"])
 
@@ -123,7 +129,7 @@ def _keys(docs: DataFrame, n: int, percent: int, rarity: np.ndarray) -> DataFram
     ranks = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches):
-        for batch in batches:
+        for batch in _pieces(batches):
             sizes, keys, bitmaps = [], [], []
             for _, grams in _sets(batch, n):
                 rank = ranks.value[(grams % np.uint64(SKETCH_SIZE)).astype(np.int64)].astype(np.uint64)
@@ -138,6 +144,20 @@ def _keys(docs: DataFrame, n: int, percent: int, rarity: np.ndarray) -> DataFram
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, keys array<long>, bitmap binary, outline binary")
 
 
+def _met_postings(keyed: DataFrame) -> DataFrame:
+    """(key, doc_id, least): the keys that several documents have, each with its least document.
+
+    Of keys with the same documents, such as those of one repeated passage, one is enough.
+    """
+    # Dealt by key once, for counting and for the join.
+    postings = keyed.select("doc_id", F.explode("keys").alias("key")).where("key IS NOT NULL").repartition("key")
+    code = F.xxhash64("doc_id")
+    documents = [F.count("*").alias("n"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.bit_xor(code).alias("mixed"), F.sum(F.shiftright(code, 32)).alias("total")]
+    shared = postings.groupBy("key").agg(*documents).where("least < most")
+    shared = shared.groupBy("n", "least", "most", "mixed", "total").agg(F.min("key").alias("key")).select("key", "least")
+    return postings.join(shared, "key").select("key", "doc_id", "least")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose exact similarity reaches the threshold."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -327,9 +347,7 @@ def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80, count_links: b
     keyed = docs.join(heads.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keyed = materialize(_keys(keyed, n, percent, _rarity(summaries)))
 
-    postings = keyed.select("doc_id", F.explode("keys").alias("key"))
-    shared = materialize(postings.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most"))
-    met = materialize(postings.join(shared, "key").select("key", "doc_id", "least"))
+    met = materialize(_met_postings(keyed))
     stars = met.where("doc_id <> least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = materialize(_verified(materialize(_possible(stars, keyed, percent)), docs, n, percent))
     classes = materialize(connected_components(links))

@@ -25,7 +25,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse up to exponent ``n``, kept between calls."""
     if len(_powers[0]) <= n:
-        size = max(n + 1, 1 << 21)
+        size = max(n + 1, 1 << 19)
         inverse = np.uint64(pow(int(_BASE), -1, 2**64))
         for k, base in enumerate((_BASE, inverse)):
             table = np.full(size, base, np.uint64)
@@ -41,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_chunks(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, size: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Whole texts of a string column, about ``size`` bytes at a time.
 
     Yields (first row, UTF-8 bytes, offsets of the texts in them); a null is

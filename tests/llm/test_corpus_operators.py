@@ -40,6 +40,12 @@ def test_joins_take_odd_rows(odd_documents, no_documents):
     assert ngram_join.ngram_classes(no_documents).count() == 0
 
 
+def test_a_passage_in_the_same_documents_is_one_key(spark):
+    rows = [(doc, [*range(1, 60), 100 + doc]) for doc in (1, 2, 3)] + [(4, [70, 71]), (5, [70, 72]), (5, [70, 73]), (6, [74]), (6, [74])]
+    met = ngram_join._met_postings(spark.createDataFrame(rows, "doc_id long, keys array<long>")).collect()
+    assert sorted(map(tuple, met)) == [(1, 1, 1), (1, 2, 1), (1, 3, 1), (70, 4, 4), (70, 5, 4), (70, 5, 4)]
+
+
 def test_lines_similar_to_an_earlier_one_go(spark, odd_documents, no_documents):
     first = " ".join(prose(1, 40).split())
     texts = [f"{first}\nshort line\nkept", f"short line\n{first.upper()}  \nnew words stand in this line", f"{first} more\n{' '.join(prose(9, 40).split())}"]
