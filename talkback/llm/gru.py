@@ -30,19 +30,43 @@ def unpack(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarra
     return {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(like.items(), np.split(flat, cuts))}
 
 
-def _step(w: dict[str, np.ndarray], a: np.ndarray, h: np.ndarray):
-    """One token further, from its row of input weights: update gate z, reset gate r, candidate c and the new state."""
-    g = h @ w["state"]
-    gates = 1 / (1 + np.exp(-(a[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN])))
-    z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    c = np.tanh(a[:, 2 * HIDDEN :] + r * g[:, 2 * HIDDEN :])
-    return z, r, c, g[:, 2 * HIDDEN :], c + z * (h - c)
+def _turned(w: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Weights with features in rows: a step's arrays have a column a lane, and their parts are contiguous.
+
+    The sign of both gates is turned too, as their exponentials need it.
+    """
+    turned = {k: np.ascontiguousarray(v.T) for k, v in w.items()}
+    for k in ("inputs", "state"):
+        turned[k][: 2 * HIDDEN] *= -1
+    return turned
 
 
-def _log_softmax(w: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
-    logits = states @ w["output"] + w["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _step(state: np.ndarray, a_gates, a_new, h, g, gates, c, apart, new) -> None:
+    """One token further from state ``h`` and the token's input weights; fills the arrays that follow.
+
+    g: state weights by h; gates: update z, then reset r; c: the candidate;
+    apart: h less c; new: the next state.
+    """
+    np.matmul(state, h, out=g)
+    np.add(a_gates, g[: 2 * HIDDEN], out=gates)
+    np.exp(gates, out=gates)
+    np.add(gates, 1, out=gates)
+    np.reciprocal(gates, out=gates)
+    np.multiply(gates[HIDDEN:], g[2 * HIDDEN :], out=c)
+    np.add(c, a_new, out=c)
+    np.tanh(c, out=c)
+    np.subtract(h, c, out=apart)
+    np.multiply(apart, gates[:HIDDEN], out=new)
+    np.add(new, c, out=new)
+
+
+def _softmax(turned: dict[str, np.ndarray], states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per state (column): logits less their maximum, their exponentials and the sum of these."""
+    logits = turned["output"] @ states
+    logits += turned["bias"][:, None]
+    logits -= logits.max(axis=0)
+    shares = np.exp(logits)
+    return logits, shares, shares.sum(axis=0)
 
 
 def _strung(first: np.ndarray, lanes: int, mixed: bool = False) -> np.ndarray:
@@ -63,7 +87,7 @@ def _strung(first: np.ndarray, lanes: int, mixed: bool = False) -> np.ndarray:
         strung = [[texts[k] for k in draw.permutation(len(texts))] for texts in strung]
     strung.sort(key=lambda texts: -sum(int(lengths[t]) for t in texts))
     totals = [sum(int(lengths[t]) for t in texts) for texts in strung]
-    place = np.full((max(totals, default=0), len(strung)), -1, np.int64)
+    place = np.full((max(totals, default=0), len(strung)), -1, np.int32)
     for lane, texts in enumerate(strung):
         if totals[lane]:
             place[: totals[lane], lane] = np.concatenate([np.arange(first[t], first[t + 1]) for t in texts])
@@ -74,8 +98,9 @@ def _inputs(classes: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndar
     """What is read before each token, ``start`` at the start of a text; and whether a text starts there."""
     begins = np.zeros(len(classes) + 1, bool)
     begins[first[:-1]] = True
-    inputs = np.concatenate(([0], classes))[:-1] if len(classes) else classes
-    return np.where(begins[:-1], start, inputs), begins
+    inputs = np.roll(classes, 1)
+    inputs[begins[:-1]] = start
+    return inputs, begins
 
 
 def train(w: dict[str, np.ndarray], classes: np.ndarray, first: np.ndarray, window: int = 32, batch: int = 64, rate: float = 0.01) -> dict[str, np.ndarray]:
@@ -89,41 +114,50 @@ def train(w: dict[str, np.ndarray], classes: np.ndarray, first: np.ndarray, wind
     place = _strung(first, batch, mixed=True)
     inputs, begins = _inputs(classes, first, len(w["bias"]))
     share = np.float32(1 / (window * max(1, place.shape[1])))
-    h = np.zeros((place.shape[1], HIDDEN), np.float32)
+    h = np.zeros((HIDDEN, place.shape[1]), np.float32)
+    flat = lambda x: x.transpose(1, 0, 2).reshape(x.shape[1], -1)  # (step, feature, lane) to (feature, step and lane)
     for t0 in range(0, len(place), window):
         at = place[t0 : t0 + window]
         at = at[:, at[0] >= 0]
         x, y, inside = inputs[at], classes[at].ravel(), (at >= 0).ravel()
-        goes_on = (~begins[at])[:, :, None].astype(np.float32)
-        read, h = w["inputs"][x], h[: at.shape[1]]
-        before, trace = [], []
-        for t in range(len(at)):
-            before.append(h * goes_on[t])
-            trace.append(_step(w, read[t], before[t]))
-            h = trace[t][4]
-        before = np.stack(before)
-        z, r, c, g, states = (np.stack(parts) for parts in zip(*trace))
-        states = states.reshape(-1, HIDDEN)
-        error = np.exp(_log_softmax(w, states))
-        error[np.arange(len(y)), y] -= 1
-        error *= (inside * share)[:, None]
-        back = (error @ w["output"].T).reshape(z.shape)
-        to_c, to_z, to_r = (1 - z) * (1 - c * c), (before - c) * z * (1 - z), g * r * (1 - r)
-        da, dg = np.empty_like(read), np.empty_like(read)
-        carried, state = np.zeros_like(h), np.ascontiguousarray(w["state"].T)
+        goes_on = (~begins[at]).astype(np.float32)
+        resets = begins[at].any(axis=1)
+        turned = _turned(w)
+        read = np.ascontiguousarray(turned["inputs"][:, x].transpose(1, 0, 2))
+        h = np.ascontiguousarray(h[:, : at.shape[1]])
+        g, gates, c, apart, states, before = (np.empty((len(at), n * HIDDEN, at.shape[1]), np.float32) for n in (3, 2, 1, 1, 1, 1))
+        for t, step in enumerate(zip(read[:, : 2 * HIDDEN], read[:, 2 * HIDDEN :], before, g, gates, c, apart, states)):
+            np.multiply(h, goes_on[t] if resets[t] else 1, out=before[t])
+            _step(turned["state"], *step)
+            h = states[t]
+        states = flat(states)
+        _, error, total = _softmax(turned, states)
+        error /= total
+        error[y, np.arange(len(y))] -= 1
+        error *= inside * share
+        dh = np.ascontiguousarray((w["output"] @ error).reshape(HIDDEN, *at.shape).transpose(1, 0, 2))
+        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
+        to_c = (1 - z) * (1 - c * c)
+        to_g = np.empty((len(at), 3, *h.shape), np.float32)  # from the new state's gradient to that of each part of g
+        np.multiply(apart, z * (1 - z), out=to_g[:, 0])
+        np.multiply(to_c, r, out=to_g[:, 2])
+        np.multiply(to_g[:, 2], g[:, 2 * HIDDEN :] * (1 - r), out=to_g[:, 1])
+        dg, carried, kept = g, np.zeros_like(h), np.empty_like(h)
         for t in range(len(at) - 1, -1, -1):
-            dh = back[t] + carried
-            dc = dh * to_c[t]
-            da[t, :, :HIDDEN], da[t, :, HIDDEN : 2 * HIDDEN], da[t, :, 2 * HIDDEN :] = dh * to_z[t], dc * to_r[t], dc
-            dg[t, :, : 2 * HIDDEN], dg[t, :, 2 * HIDDEN :] = da[t, :, : 2 * HIDDEN], dc * r[t]
-            carried = (dh * z[t] + dg[t] @ state) * goes_on[t]
-        chosen = np.zeros((len(y), len(w["inputs"])), np.float32)
-        chosen[np.arange(len(y)), x.ravel()] = 1
+            dh[t] += carried
+            np.multiply(to_g[t], dh[t], out=dg[t].reshape(to_g[t].shape))
+            np.matmul(w["state"], dg[t], out=carried)
+            carried += np.multiply(dh[t], z[t], out=kept)
+            if resets[t]:
+                carried *= goes_on[t]
+        chosen = np.zeros((len(w["inputs"]), len(y)), np.float32)
+        chosen[x.ravel(), np.arange(len(y))] = 1
+        dg, dc = flat(dg), flat(np.multiply(dh, to_c, out=dh))
         grads = {
-            "inputs": chosen.T @ da.reshape(len(y), -1),
-            "state": before.reshape(-1, HIDDEN).T @ dg.reshape(len(y), -1),
-            "output": states.T @ error,
-            "bias": error.sum(axis=0),
+            "inputs": chosen @ np.concatenate((dg[: 2 * HIDDEN], dc)).T,
+            "state": flat(before) @ dg.T,
+            "output": states @ error.T,
+            "bias": error.sum(axis=1),
         }
         steps += 1
         for k, grad in grads.items():
@@ -140,17 +174,21 @@ def log_likelihoods(w: dict[str, np.ndarray], classes: np.ndarray, first: np.nda
     """
     place = _strung(first, lanes)
     inputs, begins = _inputs(classes, first, len(w["bias"]))
-    found = np.zeros(len(classes))
-    h = np.zeros((place.shape[1], HIDDEN), np.float32)
+    sums, turned = np.zeros(len(classes) + 1), _turned(w)
+    h = np.zeros((HIDDEN, place.shape[1]), np.float32)
     for t0 in range(0, len(place), window):
         states, tokens = [], []
         for at in place[t0 : t0 + window]:
             at = at[at >= 0]
-            h = h[: len(at)] * ~begins[at][:, None]
-            h = _step(w, w["inputs"][inputs[at]], h)[4]
+            starts = begins[at]
+            h = h[:, : len(at)] * ~starts if starts.any() else np.ascontiguousarray(h[:, : len(at)])
+            read, own = turned["inputs"][:, inputs[at]], [np.empty((n * HIDDEN, len(at)), np.float32) for n in (3, 2, 1, 1, 1)]
+            _step(turned["state"], read[: 2 * HIDDEN], read[2 * HIDDEN :], h, *own)
+            h = own[-1]
             states.append(h)
             tokens.append(at)
         tokens = np.concatenate(tokens)
-        found[tokens] = _log_softmax(w, np.concatenate(states))[np.arange(len(tokens)), classes[tokens]]
-    sums = np.concatenate(([0], np.cumsum(found)))
+        logits, _, total = _softmax(turned, np.concatenate(states, axis=1))
+        sums[tokens + 1] = logits[classes[tokens], np.arange(len(tokens))] - np.log(total)
+    np.cumsum(sums, out=sums)
     return sums[first[1:]] - sums[first[:-1]]

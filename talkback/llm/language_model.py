@@ -77,7 +77,7 @@ def _corpus(docs: DataFrame) -> DataFrame:
                 held += int(mask.sum())
                 texts += [endings[first[k] : first[k + 1]].astype(np.int16).tobytes() for k in np.flatnonzero(learn)]
             yield pa.RecordBatch.from_arrays([*(pa.nulls(len(texts), t) for t in (pa.int64(), pa.int32(), pa.int64())), pa.array(texts, pa.binary())], names)
-            if held > 1 << 22:
+            if held > 1 << 20:
                 yield counted()
                 waiting, held = [], 0
         if held:
@@ -184,29 +184,25 @@ def document_likelihoods(docs: DataFrame, passes: int = 3) -> DataFrame:
         ticket = TaskContext.get().partitionId() << 40
         names = ["ticket", "doc_id", "held_out", "n_tokens", "n_known", "counts", "classes", "rest"]
         for batch in _gathered(batches):
-            for rows in _rows_of_tokens(batch.column(1)):
-                first_row, words, endings, first = rows
-                ids = batch.column(0).slice(first_row, len(first) - 1)
+            kinds, columns = [], []
+            for _, words, endings, first in _tokens(batch.column(1)):
+                # Only a byte a token stays until all texts of the batch are scored side by side.
                 found = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
                 hit = known[found] == words if len(known) else np.zeros(len(words), bool)
                 logs = np.where(hit, np.log10(known_counts[found] + 1.0) if len(known) else 0, 0)
-                kind = classes[endings]
-                part = gru.log_likelihoods(weights, kind, first) / np.log(10) - np.add.reduceat(log_mass[kind], first[:-1])
+                kinds.append(classes[endings].astype(np.int8))
                 misses = np.concatenate(([0], np.cumsum(~hit)))[first].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ticket + np.arange(len(ids))),
-                        ids,
-                        pa.array([held_out(i) for i in ids.to_pylist()], pa.bool_()),
-                        pa.array(np.diff(first)),
-                        pa.array(np.add.reduceat(hit.astype(np.int64), first[:-1])),
-                        pa.array(np.add.reduceat(logs, first[:-1])),
-                        pa.array(part),
-                        pa.ListArray.from_arrays(pa.array(misses), pa.array(words[~hit].view(np.int64))),
-                    ],
-                    names,
-                )
-                ticket += len(ids)
+                rest = pa.ListArray.from_arrays(pa.array(misses), pa.array(words[~hit].view(np.int64)))
+                columns.append((np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in (hit.astype(np.int64), logs, log_mass[kinds[-1]])), rest))
+            if not columns:
+                continue
+            n_tokens, n_known, counts, masses = (np.concatenate(parts) for parts in list(zip(*columns))[:4])
+            part = gru.log_likelihoods(weights, np.concatenate(kinds), np.concatenate(([0], np.cumsum(n_tokens)))) / np.log(10) - masses
+            ids = batch.column(0)
+            learnt_not = pa.array([held_out(i) for i in ids.to_pylist()], pa.bool_())
+            rest = pa.concat_arrays([c[4] for c in columns])
+            yield pa.RecordBatch.from_arrays([pa.array(ticket + np.arange(len(ids))), ids, learnt_not, *map(pa.array, (n_tokens, n_known, counts, part)), rest], names)
+            ticket += len(ids)
 
     schema = "ticket long, doc_id long, held_out boolean, n_tokens long, n_known long, counts double, classes double, rest array<long>"
     scored = materialize(docs.mapInArrow(run, schema))
@@ -237,15 +233,6 @@ def _gathered(batches, size: int = 1 << 22):
         yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
-def _rows_of_tokens(column: pa.Array):
-    """All chunks of a column as one."""
-    parts = list(_tokens(column))
-    if parts:
-        cuts = np.cumsum([0, *(len(words) for _, words, _, _ in parts)])
-        first = np.concatenate([[0], *(f[1:] + cut for (_, _, _, f), cut in zip(parts, cuts))]).astype(np.int64)
-        yield 0, np.concatenate([p[1] for p in parts]), np.concatenate([p[2] for p in parts]), first
-
-
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Model and baseline log-likelihood of every document."""
     return document_likelihoods(spark.read.parquet(table_path(folder, "documents")))

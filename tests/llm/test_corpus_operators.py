@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
-from talkback.llm import language_model, line_dedup, mixing, ngram_join, substring_dedup
+import numpy as np
+
+from talkback.llm import gru, language_model, line_dedup, mixing, ngram_join, substring_dedup
 from tests.llm.conftest import prose
 
 
@@ -106,6 +109,17 @@ def test_model_learns_from_all_of_a_few_long_texts(spark):
     assert scored and sum(r.score for r in scored) > 0.75 * sum(r.base_score for r in scored)
 
 
+def test_scoring_a_batch_takes_little_memory_beside_it():
+    draw = np.random.RandomState(3)
+    first = np.arange(0, 2_000_001, 200)
+    classes = draw.randint(1, 48, first[-1]).astype(np.int8)
+    tracemalloc.start()
+    found = gru.log_likelihoods(gru.initial_weights(np.full(48, 1 / 48)), classes, first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 10_000 and peak < 24 * len(classes)
+
+
 def test_links_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TILE", 16)
     texts = []
